@@ -78,5 +78,8 @@ def assert_same_rows(spark_df, sql: str, tables_dir: str, ordered: bool = False,
         o.sort(key=_sort_key)
     bad = [(a, b) for a, b in zip(s, o) if not _close(a, b)]
     if bad:
-        shown = "\n".join(f"spark {a}\nsql   {b}" for a, b in bad[:max_show])
+        def short(row):
+            return tuple(v[:40] + "..." if isinstance(v, str) and len(v) > 43 else v for v in row)
+
+        shown = "\n".join(f"spark {short(a)}\nsql   {short(b)}" for a, b in bad[:max_show])
         raise AssertionError(f"{len(bad)} of {len(s)} rows differ:\n{shown}")

@@ -14,12 +14,12 @@ select
     left(trim(coalesce(exchange_code, 'Unknown')), 50) as exchange_code,
     left(trim(coalesce(industry, 'Unknown')), 100) as industry,
     left(trim(coalesce(sector, 'Unknown')), 100) as sector,
-    try_cast(case when isfinite(price) or isinf(price) then price end as decimal(18,4)) as current_price,
-    try_cast(case when isfinite(market_cap) or isinf(market_cap) then market_cap end as decimal(24,2)) as market_cap,
-    try_cast(case when isfinite(beta) or isinf(beta) then beta end as decimal(10,4)) as beta,
-    try_cast(case when isfinite(last_dividend) or isinf(last_dividend) then last_dividend end as decimal(18,4)) as last_dividend,
-    try_cast(case when isfinite(change_value) or isinf(change_value) then change_value end as decimal(18,4)) as change_value,
-    try_cast(case when isfinite(change_percentage) or isinf(change_percentage) then change_percentage end as decimal(10,4)) as change_percentage,
+    try_cast(cast(case when isfinite(price) then price end as varchar) as decimal(18,4)) as current_price,
+    try_cast(cast(case when isfinite(market_cap) then market_cap end as varchar) as decimal(24,2)) as market_cap,
+    try_cast(cast(case when isfinite(beta) then beta end as varchar) as decimal(10,4)) as beta,
+    try_cast(cast(case when isfinite(last_dividend) then last_dividend end as varchar) as decimal(18,4)) as last_dividend,
+    try_cast(cast(case when isfinite(change_value) then change_value end as varchar) as decimal(18,4)) as change_value,
+    try_cast(cast(case when isfinite(change_percentage) then change_percentage end as varchar) as decimal(10,4)) as change_percentage,
     cast(round_even(case when isfinite(volume) or isinf(volume) then volume end, 0) as bigint) as volume,
     cast(round_even(case when isfinite(average_volume) or isinf(average_volume) then average_volume end, 0) as bigint) as average_volume,
     left(trim(price_range), 100) as price_range,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickwell.operators import indicators, statistics
 from tickwell.plans.warehouse import Warehouse
-from tickwell.session import checkpoint_root, fresh_path
+from tickwell.session import fresh_path, scratch_root
 from tickwell.sources.files import read_csv, write_csv
 from tickwell.sources.tables import read_table
 from tickwell.plans import staging
@@ -41,7 +41,7 @@ def feature_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_csv_export_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the feature table, hand it off as headed UTF-8 CSV, and read it back typed."""
-    path = out_dir or fresh_path(checkpoint_root(spark), "feature-csv")
+    path = out_dir or fresh_path(scratch_root(spark), "feature-csv")
     write_csv(features(spark, tables_dir), path)
     return read_csv(spark, path, FEATURE_SCHEMA)
 

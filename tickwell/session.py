@@ -72,3 +72,20 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def fresh_path(root: str, name: str) -> str:
     """A new, never-used path below ``root`` for one run's output."""
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """Shared folder for a job's staged tables and hand-off files.
+
+    The session's ``spark.checkpoint.dir`` when set; otherwise a folder below the
+    session's warehouse directory (the cluster's table storage), which then also
+    becomes the checkpoint folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    root = warehouse.rstrip("/") + "/tickwell-scratch"
+    spark.conf.set("spark.checkpoint.dir", root)
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir() or root

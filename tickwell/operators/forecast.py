@@ -67,14 +67,15 @@ def minmax_scale(features: DataFrame, fit_on: str = "all", splits: DataFrame | N
     )
 
 
-def sliding_windows(scaled: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
+def sliding_windows(scaled: DataFrame, lookback: int = LOOKBACK, extra: list[str] | None = None) -> DataFrame:
     """One sample per row with ``lookback`` earlier rows of its symbol: the preceding
-    rows' eight scaled features, oldest first, labelled with this row's scaled close."""
+    rows' eight scaled features, oldest first, labelled with this row's scaled close.
+    ``extra`` columns of the row are carried along."""
     w = Window.partitionBy("symbol").orderBy(*_order()).rowsBetween(-lookback, -1)
     step = F.array(*[F.col(f"{c}_s") for c in MODEL_FEATURES])
     return (
         scaled.select("stock_price_id", "symbol", "date", F.collect_list(step).over(w).alias("window"),
-                      F.col("close_price_s").alias("label"))
+                      F.col("close_price_s").alias("label"), *(extra or []))
         .where(F.size("window") == lookback)
     )
 

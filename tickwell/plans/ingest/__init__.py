@@ -111,9 +111,11 @@ def report_feed_ingest_job(
     """
     root = scratch_root(spark)
     out_dir = out_dir or fresh_path(root, "report-lake")
-    classified = triaged(spark, tables_dir)
+    # Parse every payload once: triage, the kept-record filter and the four lake merges
+    # all read the checkpointed parse.
+    classified = triaged(spark, tables_dir).checkpoint(eager=True)
     accepted = classified.where(F.col("status") == "ok")
-    result = report_feed_ingest(accepted, mode)
+    result = report_feed_ingest(accepted, mode).checkpoint(eager=True)
     old = {}
     for endpoint in REPORT_ENDPOINTS:
         if lake_dir:
@@ -155,7 +157,7 @@ def profile_feed_ingest_job(
     """Whole profile job: triage, decode, quarantine rejects and keep the newest profile
     per symbol in the profile lake (written to a new path)."""
     out_dir = out_dir or fresh_path(scratch_root(spark), "profile-lake")
-    classified = triaged(spark, tables_dir)
+    classified = triaged(spark, tables_dir).checkpoint(eager=True)
     accepted = classified.where(F.col("status") == "ok")
     latest = profile_feed_ingest(accepted)
     old = read_lake(spark, lake_dir, latest.schema) if lake_dir else None

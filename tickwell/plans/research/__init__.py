@@ -100,12 +100,19 @@ def series_head_tail_job(spark: SparkSession, tables_dir: str, n: int = 10) -> D
     return statistics.head_tail(features(spark, tables_dir), n)
 
 
+def shared_features(spark: SparkSession, tables_dir: str, keep_signal: bool = False) -> DataFrame:
+    """The feature table written once to the shared checkpoint folder, for jobs that read
+    it several times (its lineage, including the grouped EMA pass, is cut)."""
+    scratch_root(spark)
+    return features(spark, tables_dir, keep_signal).checkpoint(eager=True)
+
+
 def fill_panel_job(spark: SparkSession, tables_dir: str, symbols: Sequence[str] | None = None) -> DataFrame:
-    return statistics.fill_panel(features(spark, tables_dir), symbols)
+    return statistics.fill_panel(shared_features(spark, tables_dir), symbols)
 
 
 def return_correlation_job(spark: SparkSession, tables_dir: str, symbols: Sequence[str] | None = None) -> DataFrame:
-    return statistics.pair_correlation(statistics.fill_panel(features(spark, tables_dir), symbols))
+    return statistics.pair_correlation(statistics.fill_panel(shared_features(spark, tables_dir), symbols))
 
 
 def returns_pivot_job(spark: SparkSession, tables_dir: str, symbols: Sequence[str] | None = None) -> DataFrame:

@@ -36,15 +36,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def write_delimited_dump(df: DataFrame, path: str) -> None:
-    """Tab-separated text, no header, NULL as ``\\N``; text is written unquoted."""
+    """Tab-separated text, no header, NULL as ``\\N``; an empty string is written as
+    ``""`` so it stays distinct from NULL, and text holding a quote is quoted."""
     (
         df.write.mode("errorifexists")
         .option("sep", "\t")
         .option("header", False)
         .option("nullValue", "\\N")
-        .option("emptyValue", "")
-        .option("quote", "\u0000")
-        .option("escapeQuotes", False)
+        .option("quote", '"')
+        .option("escape", '"')
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .csv(path)
@@ -58,7 +58,8 @@ def read_delimited_dump(spark: SparkSession, path: str, schema: StructType | str
         .option("sep", "\t")
         .option("header", False)
         .option("nullValue", "\\N")
-        .option("quote", "\u0000")
+        .option("quote", '"')
+        .option("escape", '"')
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .option("mode", "FAILFAST")

@@ -65,10 +65,11 @@ def feature_rows(history: DataFrame, keep_signal: bool = False) -> DataFrame:
     """The research feature table from price history (one row per price fact).
 
     Rows with NULL close are left out; each symbol's first ``WARMUP_ROWS`` rows (no
-    sma21 yet) are dropped after the indicators are computed.
+    sma21 yet) are dropped after the indicators are computed.  The windows run first
+    and the grouped EMA pass last, so the pass reuses the windows' partitioning by
+    symbol: the whole table costs one shuffle.
     """
     base = history.where(F.col("close_price").isNotNull())
-    with_ema = add_exponential_averages(base)
     w = series_window()
     close, high, low = F.col("close_price"), F.col("high_price"), F.col("low_price")
     prev = F.lag(close).over(w)
@@ -76,17 +77,16 @@ def feature_rows(history: DataFrame, keep_signal: bool = False) -> DataFrame:
     gain = F.when(change > 0, change).when(change.isNotNull(), F.lit(0.0))
     loss = F.when(change < 0, -change).when(change.isNotNull(), F.lit(0.0))
     true_range = F.greatest(high - low, F.abs(high - prev), F.abs(low - prev))
-    step1 = with_ema.select(
+    step1 = base.select(
         "*",
         full_frame_mean(close, w, 7).alias("sma7"),
         full_frame_mean(close, w, 21).alias("sma21"),
         full_frame_std(close, w, 21).alias("_std21"),
-        F.try_divide(change, F.nullif(prev, F.lit(0.0))).alias("_ret"),
+        (F.try_divide(change, F.nullif(prev, F.lit(0.0))) * 100).alias("return_pct"),
         gain.alias("_gain"),
         loss.alias("_loss"),
         true_range.alias("_tr"),
-        F.row_number().over(w).alias("_row_no"),
-    ).withColumn("return_pct", F.col("_ret") * 100)
+    )
     g = full_frame_mean(F.col("_gain"), w, 14)
     l_ = full_frame_mean(F.col("_loss"), w, 14)
     step2 = step1.select(
@@ -94,7 +94,8 @@ def feature_rows(history: DataFrame, keep_signal: bool = False) -> DataFrame:
         (100 * F.try_divide(g, g + l_)).alias("RSI"),
         full_frame_mean(F.col("_tr"), w, 14).alias("ATR"),
         full_frame_std(F.col("return_pct"), w, 14).alias("volatility_14"),
-    )
+    ).drop("_gain", "_loss", "_tr")
+    with_ema = add_exponential_averages(step2)
     upper = F.col("sma21") + 2 * F.col("_std21")
     lower = F.col("sma21") - 2 * F.col("_std21")
     cols = [
@@ -105,7 +106,7 @@ def feature_rows(history: DataFrame, keep_signal: bool = False) -> DataFrame:
     ]
     if keep_signal:
         cols.append("macd_signal")
-    return step2.where(F.col("sma7").isNotNull() & F.col("sma21").isNotNull()).select(*cols)
+    return with_ema.where(F.col("sma7").isNotNull() & F.col("sma21").isNotNull()).select(*cols)
 
 
 FEATURE_COLUMNS = [

@@ -13,6 +13,25 @@ def _current(companies: DataFrame, *cols: str) -> DataFrame:
     return companies.where("is_current").select("company_key", *cols)
 
 
+def current_version_bars(stg_prices: DataFrame, companies: DataFrame) -> DataFrame:
+    """Price facts whose company version is current, with the version's name and industry.
+
+    The point-in-time join carries the version's attributes, so keeping current versions
+    is a filter on the join's own output rather than a second join to the dimension.
+    """
+    from tickwell.functions.calendar import date_key as _date_key
+    from tickwell.operators.pit_join import point_in_time_join
+
+    joined = point_in_time_join(
+        stg_prices, companies, "symbol", F.col("date"),
+        ["company_key", "company_name", "industry", "is_current"], by_day=True,
+    )
+    return joined.where(F.col("is_current")).select(
+        "stock_price_id", "company_key", "company_name", "industry", "symbol",
+        _date_key("date").alias("date_key"), "open_price", "high_price", "low_price", "close_price", "volume",
+    )
+
+
 def technical_indicators(fact_prices: DataFrame, companies: DataFrame) -> DataFrame:
     """Daily return and spread, 7/30-row means, 20-row volume mean and range, 30-row
     volatility, for bars of current company versions.
@@ -22,6 +41,11 @@ def technical_indicators(fact_prices: DataFrame, companies: DataFrame) -> DataFr
     frames share one partitioning and ordering: one shuffle, one sort, one window pass.
     """
     bars = fact_prices.join(_current(companies, "company_name", "industry"), "company_key")
+    return indicator_columns(bars)
+
+
+def indicator_columns(bars: DataFrame) -> DataFrame:
+    """The indicator columns over bars of current versions (with name and industry)."""
     w = Window.partitionBy("symbol").orderBy(F.col("date_key").asc_nulls_last(), "stock_price_id")
 
     def frame(n: int) -> Window:
@@ -76,7 +100,7 @@ def earnings_impact(
 def technical_indicators_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-bar technical indicators for current company versions."""
     wh = Warehouse(spark, tables_dir)
-    return technical_indicators(wh.fact_stock_price, wh.dim_company)
+    return indicator_columns(current_version_bars(wh.stg_stock_price, wh.dim_company))
 
 
 def earnings_impact_job(spark: SparkSession, tables_dir: str, offset_days: int = 3) -> DataFrame:

@@ -257,3 +257,14 @@ def test_tab_dump_round_trip_with_awkward_text(spark, scratch):
     got = sorted((tuple(r) for r in back.collect()), key=repr)
     want = sorted((tuple(r) for r in df.collect()), key=repr)
     assert got == want
+
+
+def test_warehouse_build_publishes_layers(spark, scratch, sf0001):
+    from tickwell.plans import refresh
+
+    summary = {(r["step"], r["name"]): r["rows"] for r in
+               refresh.warehouse_build_job(spark, sf0001, out_dir=scratch + "/wh", publish=True).collect()}
+    assert summary[("core", "fact_stock_price")] == summary[("staging", "stg_stock_price")]
+    assert ("check", "relationships_fact_stock_price_company_key") in summary
+    assert spark.table("core.fact_stock_price").count() == summary[("core", "fact_stock_price")]
+    assert spark.table("marts.mart_technical_indicators").count() == summary[("marts", "mart_technical_indicators")]

@@ -49,14 +49,17 @@ def unpivot_columns(
     return typed.unpivot(list(keep), list(columns), field_name, value_name)
 
 
-def date_spine(bounds: DataFrame, start_col: str, end_col: str, name: str = "date_day") -> DataFrame:
-    """One row per day from ``start_col`` up to ``end_col`` excluded, for a one-row frame
-    of bounds (the span is a calendar range, so its size is bounded by days)."""
-    return bounds.select(
-        F.explode(
-            F.sequence(F.col(start_col), F.date_sub(F.col(end_col), 1))
-        ).alias(name)
-    ).where(F.col(name).isNotNull())
+def date_spine(
+    bounds: DataFrame, start_col: str, end_col: str, name: str = "date_day", datepart: str = "day"
+) -> DataFrame:
+    """One row per ``datepart`` (day, week, month, quarter or year) from ``start_col`` up to
+    ``end_col`` excluded, for a one-row frame of bounds (a calendar range, so its size is
+    bounded by the span)."""
+    step = {"day": "1 DAY", "week": "7 DAYS", "month": "1 MONTH", "quarter": "3 MONTHS", "year": "1 YEAR"}[datepart]
+    seq = F.sequence(F.col(start_col), F.col(end_col), F.expr(f"INTERVAL {step}"))
+    return bounds.select(F.col(end_col).alias("_end"), F.explode(seq).alias(name)).where(
+        F.col(name) < F.col("_end")
+    ).select(name)
 
 
 def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
@@ -162,3 +165,26 @@ def select_except(df: DataFrame, exclude: Sequence[str], prefix: str = "", suffi
     """All columns but ``exclude`` (case-insensitive), renamed with prefix and suffix."""
     drop = {c.lower() for c in exclude}
     return df.select(*[F.col(f"`{c}`").alias(f"{prefix}{c}{suffix}") for c in df.columns if c.lower() not in drop])
+
+
+def normalize_headers(df: DataFrame) -> DataFrame:
+    """Column names lower-cased, with spaces and hyphens as underscores."""
+    return df.toDF(*[c.lower().replace(" ", "_").replace("-", "_") for c in df.columns])
+
+
+# Provider column names of a daily-bar download and the price-table names they map to.
+PRICE_HEADER_NAMES = {"Date": "date", "Open": "open_price", "High": "high_price", "Low": "low_price",
+                      "Close": "close_price", "Volume": "volume"}
+
+
+def normalize_price_bars(df: DataFrame, symbol: Column | str) -> DataFrame:
+    """A provider's daily-bar frame as price-table columns: two-level headers flattened to
+    their first level, renamed, the symbol added; only the seven price columns kept."""
+    flat = df.toDF(*[c.split(".")[0].split(",")[0].strip("()' ") for c in df.columns])
+    renamed = flat.withColumnsRenamed({k: v for k, v in PRICE_HEADER_NAMES.items() if k in flat.columns})
+    sym = F.lit(symbol) if isinstance(symbol, str) else symbol
+    return renamed.select(
+        sym.alias("symbol"), F.col("date").cast("timestamp_ntz").alias("date"),
+        *[F.col(c).cast("double").alias(c) for c in ("open_price", "high_price", "low_price", "close_price")],
+        F.col("volume").cast("bigint").alias("volume"),
+    )

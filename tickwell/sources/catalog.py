@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 
 
 def publish_layers(spark: SparkSession, root: str, layers: tuple[str, ...] = ("staging", "snapshots", "core", "marts", "checks")) -> list[str]:
-    """Register every table folder ``root/<layer>/<table>`` as ``<layer>.<table>`` over its
-    files (no copy): one database per layer."""
+    """Register every completed table folder ``root/<layer>/<table>`` (one holding a
+    ``_SUCCESS`` marker) as ``<layer>.<table>`` over its files (no copy): one database per
+    layer."""
     published = []
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     for layer in layers:
@@ -20,7 +21,8 @@ def publish_layers(spark: SparkSession, root: str, layers: tuple[str, ...] = ("s
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
         for status in fs.listStatus(base):
             name = status.getPath().getName()
-            if status.isDirectory() and not name.startswith(("_", ".")):
+            done = jvm_path(status.getPath(), "_SUCCESS")
+            if status.isDirectory() and not name.startswith(("_", ".")) and fs.exists(done):
                 spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
                 spark.catalog.createTable(f"{layer}.{name}", path=status.getPath().toString(), source="parquet")
                 published.append(f"{layer}.{name}")

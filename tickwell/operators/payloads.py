@@ -92,6 +92,22 @@ def _first_per_date(records: Column, report_type: str) -> Column:
     return F.transform(first, lambda s: F.struct(F.lit(report_type).alias("report_type"), s["rec"].alias("rec")))
 
 
+def newest_report_day(endpoint: Column, v: Column) -> Column:
+    """Greatest parsed fiscal date over both record arrays of a report payload, read
+    straight from the arrays without decoding the records (NULL when there is none)."""
+    out = F.lit(None).cast("timestamp_ntz")
+    for name, spec in REPORT_ENDPOINTS.items():
+        days = [
+            F.coalesce(
+                F.transform(_array(v, key), lambda r: parse_day_ts(F.try_variant_get(r, "$.fiscalDateEnding", "string"))),
+                F.array().cast("array<timestamp_ntz>"),
+            )
+            for key in spec["arrays"]
+        ]
+        out = F.when(endpoint == name, F.array_max(F.concat(*days))).otherwise(out)
+    return out
+
+
 def decode_reports(accepted_v: DataFrame, endpoint: str) -> DataFrame:
     """Typed rows of one report endpoint from accepted payloads (with their ``_v``)."""
     spec = REPORT_ENDPOINTS[endpoint]

@@ -21,8 +21,17 @@ REPORT_KEY = ["symbol", "fiscal_date_ending", "report_type"]
 # --- provider responses ------------------------------------------------------------------
 
 def triaged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed responses with their parsed payload, status and reason."""
-    return payloads.triage_status(payloads.with_variant(read_table(spark, tables_dir, "feed_payloads")))
+    """Landed responses with their parsed payload, status and reason.
+
+    Parsing dominates the cost per row, and a few large files can come out of the scan as
+    fewer partitions than the cluster has cores; those are spread round-robin first so
+    every core parses.  A scan that already has enough partitions is left alone.
+    """
+    landed = read_table(spark, tables_dir, "feed_payloads")
+    cores = spark.sparkContext.defaultParallelism
+    if landed.rdd.getNumPartitions() < cores:
+        landed = landed.repartition(cores)
+    return payloads.triage_status(payloads.with_variant(landed))
 
 
 def quarantine(classified: DataFrame, path: str) -> None:
@@ -79,8 +88,14 @@ def kept_report_records(accepted: DataFrame, mode: str = "daily") -> DataFrame:
         return records.where(F.col("fiscal_date_ending") >= F.lit(incremental.HISTORY_START).cast("timestamp_ntz"))
     if mode != "daily":
         raise ValueError(f"unknown mode {mode!r}")
+    # Each fetch's newest fiscal date comes from its payload row directly, so the records
+    # are decoded once, for the rows that are kept.
+    per_fetch = accepted.where(F.col("endpoint").isin(list(REPORT_ENDPOINTS))).select(
+        "endpoint", "symbol", "fetch_id", "fetched_at",
+        payloads.newest_report_day(F.col("endpoint"), F.col("_v")).alias("_fmax"),
+    )
     return incremental.running_watermark_filter(
-        records, ["endpoint", "symbol"], ["fetched_at", "fetch_id"], "fetch_id", "fiscal_date_ending"
+        records, ["endpoint", "symbol"], ["fetched_at", "fetch_id"], "fetch_id", "fiscal_date_ending", per_fetch
     )
 
 

@@ -1,11 +1,13 @@
-"""Marts: per-bar technical indicators and the earnings event study."""
+"""Marts: per-bar technical indicators, the earnings event study, sector returns and
+the post-earnings drift."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwell.functions.calendar import date_key, key_to_date
+from tickwell.operators.returns import daily_closes
 from tickwell.plans.warehouse import Warehouse
 
 
@@ -107,3 +109,72 @@ def earnings_impact_job(spark: SparkSession, tables_dir: str, offset_days: int =
     """Earnings event study over current company versions."""
     wh = Warehouse(spark, tables_dir)
     return earnings_impact(wh.fact_earnings, wh.fact_stock_price, wh.dim_company, offset_days)
+
+
+# Horizons, in trading days after the report day, of the post-earnings drift.
+DRIFT_HORIZONS = (1, 5, 20)
+
+
+def current_sectors(companies: DataFrame) -> DataFrame:
+    """One sector per symbol: that of its current version (the latest-opened one, should
+    two raw spellings of a symbol both have an open version)."""
+    return companies.where("is_current").groupBy("symbol").agg(
+        F.max_by("sector", F.struct("valid_from", "company_key")).alias("sector")
+    )
+
+
+def sector_returns(stg_prices: DataFrame, companies: DataFrame) -> DataFrame:
+    """Equal-weight daily return per sector and day: the mean, lowest and highest
+    close-to-close return of the sector's symbols that have a return that day.
+
+    Symbols take their current version's sector; symbols without one are left out.  The
+    sector table has one row per symbol; the per-day aggregate combines map-side first,
+    so a large sector is summed in partial aggregates before its shuffle.
+    """
+    rets = daily_closes(stg_prices).where(F.col("ret").isNotNull())
+    joined = rets.join(current_sectors(companies), "symbol")
+    return joined.groupBy("sector", "date").agg(
+        F.count("*").alias("symbols"),
+        F.avg("ret").alias("mean_return"),
+        F.min("ret").alias("worst_return"),
+        F.max("ret").alias("best_return"),
+    )
+
+
+def surprise_bucket(surprise_pct: Column) -> Column:
+    """'beat', 'miss' or 'inline' by the sign of the EPS surprise; 'unknown' without one."""
+    return (
+        F.when(surprise_pct > 0, "beat").when(surprise_pct < 0, "miss")
+        .when(surprise_pct == 0, "inline").otherwise("unknown")
+    )
+
+
+def earnings_drift(fact_earn: DataFrame, stg_prices: DataFrame, horizons=DRIFT_HORIZONS) -> DataFrame:
+    """Mean return from the report day's close to the close 1, 5 and 20 trading days
+    later, per surprise bucket.
+
+    An event is a report with a close on its report day; a horizon without a later close
+    (or after a zero close) leaves that event out of the horizon's mean and count.
+    """
+    closes = daily_closes(stg_prices, horizons).drop("ret")
+    events = fact_earn.where(F.col("reported_date_key").isNotNull()).select(
+        "symbol", key_to_date("reported_date_key").alias("date"), "surprise_percentage"
+    )
+    joined = events.join(closes, ["symbol", "date"])
+    rets = {n: F.try_divide(F.col(f"close_{n}") - F.col("close"), F.nullif(F.col("close"), F.lit(0.0))) for n in horizons}
+    return joined.groupBy(surprise_bucket(F.col("surprise_percentage")).alias("surprise_bucket")).agg(
+        F.count("*").alias("events"),
+        *[x for n in horizons for x in (F.avg(rets[n]).alias(f"mean_return_{n}d"), F.count(rets[n]).alias(f"events_{n}d"))],
+    )
+
+
+def sector_returns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily equal-weight sector returns from the staged bars and current sectors."""
+    wh = Warehouse(spark, tables_dir)
+    return sector_returns(wh.stg_stock_price, wh.dim_company)
+
+
+def earnings_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post-earnings drift by surprise bucket over every report with a report-day close."""
+    wh = Warehouse(spark, tables_dir)
+    return earnings_drift(wh.fact_earnings, wh.stg_stock_price)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwell.operators import indicators, statistics
+from tickwell.operators.returns import daily_closes
 from tickwell.plans.warehouse import Warehouse
 from tickwell.session import fresh_path, scratch_root
 from tickwell.sources.files import read_csv, write_csv
@@ -122,12 +123,7 @@ def returns_pivot_job(spark: SparkSession, tables_dir: str, symbols: Sequence[st
     one row per symbol and day: the latest by id when padded spellings collide).
     """
     bars = staging.stg_stock_price(read_table(spark, tables_dir, "price_bars"))
-    daily = bars.where(F.col("close_price").isNotNull()).groupBy("symbol", "date").agg(
-        F.max_by(F.col("close_price").cast("double"), "stock_price_id").alias("close")
-    )
-    w = Window.partitionBy("symbol").orderBy("date")
-    prev = F.lag("close").over(w)
-    rets = daily.select("symbol", "date", F.try_divide(F.col("close") - prev, F.nullif(prev, F.lit(0.0))).alias("ret"))
+    rets = daily_closes(bars).select("symbol", "date", "ret")
     if symbols is None:
         symbols = [r[0] for r in rets.select("symbol").distinct().orderBy("symbol").collect()]
     return rets.groupBy("date").pivot("symbol", list(symbols)).agg(F.first("ret")).orderBy("date")

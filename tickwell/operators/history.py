@@ -92,14 +92,20 @@ def apply_run(
 
 
 def value_changes(
-    df: DataFrame, keys: Sequence[str], run_col: str, columns: Sequence[str], tiebreak: Sequence[str] = ()
+    df: DataFrame,
+    keys: Sequence[str],
+    run_col: str,
+    columns: Sequence[str],
+    tiebreak: Sequence[str] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Each appearance of a key whose ``columns`` differ from the key's previous
     appearance (in ``run_col`` order, then ``tiebreak``), NULL equal to NULL.
 
     Output: the keys, ``previous_<run_col>``, ``run_col`` and ``changed`` (the names of the
-    differing columns, in the order given).  A key's first appearance is never listed,
-    and identical repeats compare equal, so exact copies add nothing.  One shuffle by key.
+    differing columns, in the order given), plus ``previous_<c>`` and ``c`` for each column
+    in ``carry``.  A key's first appearance is never listed, and identical repeats compare
+    equal, so exact copies add nothing.  One shuffle by key.
     """
     w = Window.partitionBy(*keys).orderBy(run_col, *tiebreak)
     flags = F.array(*[F.when(~F.col(c).eqNullSafe(F.lag(c).over(w)), F.lit(c)) for c in columns])
@@ -108,6 +114,7 @@ def value_changes(
         F.lag(run_col).over(w).alias(f"previous_{run_col}"),
         run_col,
         F.filter(flags, lambda x: x.isNotNull()).alias("changed"),
+        *[x for c in carry for x in (F.lag(c).over(w).alias(f"previous_{c}"), F.col(c))],
         F.row_number().over(w).alias("_n"),
     )
     return out.where((F.col("_n") > 1) & (F.size("changed") > 0)).drop("_n")

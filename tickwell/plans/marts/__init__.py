@@ -1,5 +1,5 @@
-"""Marts: per-bar technical indicators, the earnings event study, sector returns and
-the post-earnings drift."""
+"""Marts: per-bar technical indicators, the earnings event study, sector returns, the
+post-earnings drift and financial ratios per report."""
 
 from __future__ import annotations
 
@@ -168,6 +168,36 @@ def earnings_drift(fact_earn: DataFrame, stg_prices: DataFrame, horizons=DRIFT_H
     )
 
 
+def _ratio(num: str, den: str) -> Column:
+    return F.try_divide(F.col(num).cast("double"), F.nullif(F.col(den).cast("double"), F.lit(0.0)))
+
+
+REPORT_KEY = ["symbol", "fiscal_date_key", "report_type"]
+
+
+def financial_ratios(balance: DataFrame, income: DataFrame) -> DataFrame:
+    """Liquidity, leverage and margin ratios per report (symbol, fiscal date key, report
+    type) from the balance-sheet and income-statement facts, either side may be missing.
+
+    A ratio is NULL when a term is NULL or the denominator is 0.  Reports without a key
+    part (a fiscal date outside the calendar) cannot be paired and are left out.  Each
+    side is reduced to its key and ratios before the one full outer join.
+    """
+    keyed = " AND ".join(f"{k} IS NOT NULL" for k in REPORT_KEY)
+    b = balance.where(keyed).select(
+        *REPORT_KEY,
+        _ratio("total_current_assets", "total_current_liabilities").alias("current_ratio"),
+        _ratio("total_liabilities", "total_shareholder_equity").alias("debt_to_equity"),
+    )
+    i = income.where(keyed).select(
+        *REPORT_KEY,
+        _ratio("gross_profit", "total_revenue").alias("gross_margin"),
+        _ratio("operating_income", "total_revenue").alias("operating_margin"),
+        _ratio("net_income", "total_revenue").alias("net_margin"),
+    )
+    return b.join(i, REPORT_KEY, "full")
+
+
 def sector_returns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily equal-weight sector returns from the staged bars and current sectors."""
     wh = Warehouse(spark, tables_dir)
@@ -178,3 +208,9 @@ def earnings_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post-earnings drift by surprise bucket over every report with a report-day close."""
     wh = Warehouse(spark, tables_dir)
     return earnings_drift(wh.fact_earnings, wh.stg_stock_price)
+
+
+def financial_ratios_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Financial ratios per report from the statement facts."""
+    wh = Warehouse(spark, tables_dir)
+    return financial_ratios(wh.fact_balance_sheet, wh.fact_income_statement)

@@ -77,7 +77,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _byte_values(lower_ascii: bool) -> np.ndarray:
+def byte_values(lower_ascii: bool) -> np.ndarray:
     values = mixed(np.arange(1, 257, dtype=np.uint64))
     if lower_ascii:
         values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
@@ -98,7 +98,7 @@ def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
 
 
 def byte_sums(data: np.ndarray, lower_ascii: bool = False) -> np.ndarray:
-    return prefix_sums(_byte_values(lower_ascii)[data])
+    return prefix_sums(byte_values(lower_ascii)[data])
 
 
 def words(texts: Texts, lower_ascii: bool = False) -> Words:
@@ -132,7 +132,7 @@ def leading_minima(hashes: np.ndarray, width: int) -> np.ndarray:
 
     Only the upper bits are compared, the rest of the word holds the position.
     """
-    bits = np.uint64(max(1, len(hashes).bit_length()))
+    bits = np.uint64(max(24, len(hashes).bit_length()))
     packed = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
     reach = 1
     while reach * 2 <= width:

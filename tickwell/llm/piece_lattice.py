@@ -187,7 +187,11 @@ def encoded_with_check(documents: DataFrame, model: str) -> DataFrame:
     return both.select("doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).alias("n_pieces"), same.alias("round_trip"))
 
 
+def default_model() -> str:
+    """The byte-pair model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def piece_encoding_job(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
-    """All documents as piece ids.  ``model`` defaults to the byte-pair model in TOKENIZER_DIR."""
-    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encoded_with_check(spark.read.parquet(f"{tables_dir}/documents.parquet"), model)
+    """All documents as piece ids, by default of :func:`default_model`."""
+    return encoded_with_check(spark.read.parquet(f"{tables_dir}/documents.parquet"), model or default_model())

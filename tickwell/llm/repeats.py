@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwell.llm.common import Staging
-from tickwell.llm.hashing import Texts, leading_minima, prefix_sums, span_hashes, text_blocks
+from tickwell.llm.hashing import Texts, leading_minima, mixed, prefix_sums, span_hashes, text_blocks
 
 # Of a block of texts: a value for each unit (byte or word), and where each text's units begin.
 Units = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
@@ -48,7 +48,7 @@ def repeated_spans(documents: DataFrame, units: Units, window: int, phrase: int,
     Spans (start, end) may overlap.  Documents without repeats are left out.
     """
     staging = Staging(documents.sparkSession, "repeats")
-    texts = documents.where("doc_id is not null").select("doc_id", "text")
+    texts = documents.select("doc_id", "text")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,15 +59,14 @@ def repeated_spans(documents: DataFrame, units: Units, window: int, phrase: int,
                 columns = [ids[block.first + row], (low - first[row]).astype(np.int32), (high - low).astype(np.int16), phrases.view(np.int64), whole.view(np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["doc_id", "start", "size", "phrase", "whole"])
 
-    found = texts.mapInArrow(read, "doc_id long, start int, size short, phrase long, whole long")
+    found = texts.where("doc_id is not null").mapInArrow(read, "doc_id long, start int, size short, phrase long, whole long")
     order = Window.partitionBy("phrase").orderBy("whole", "doc_id", "start")
     around = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    alike = Window.partitionBy("phrase", "whole").orderBy("doc_id", "start")
-    earliest = F.first("doc_id").over(alike)
-    later = (F.row_number().over(alike) > 1) if within else (F.col("doc_id") > earliest)
+    place = F.struct("doc_id", "start") if within else F.col("doc_id")
+    after_first = lambda *equal: place > F.first(place).over(Window.partitionBy(*equal).orderBy("doc_id", "start"))
     found = (
         found.withColumn("mixed", F.first("whole").over(around) != F.last("whole").over(around))
-        .withColumn("later", later)
+        .withColumn("later", after_first("phrase", "whole"))
         .where("mixed or later")
         .select("doc_id", "start", "size", "later")
     )
@@ -75,6 +74,7 @@ def repeated_spans(documents: DataFrame, units: Units, window: int, phrase: int,
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column("stretches").is_valid())
             ids, stretches = batch.column("doc_id").to_numpy(), batch.column("stretches")
             for block in text_blocks(batch.column("text")):
                 values, first = units(block)
@@ -86,19 +86,18 @@ def repeated_spans(documents: DataFrame, units: Units, window: int, phrase: int,
                 each = size - window + 1
                 at = np.repeat(start + first[row], each) + np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
                 sums, half = prefix_sums(values), window // 2
-                left, right = span_hashes(sums, at, at + half), span_hashes(sums, at + half, at + window)
+                # The ranks of two halves, paired, rank the whole window.
+                rank = mixed(span_hashes(sums, at, at + half) * np.uint64(3) + span_hashes(sums, at + half, at + window))
                 row = np.repeat(row, each)
-                columns = [ids[block.first + row], (at - first[row]).astype(np.int32), left.view(np.int64), right.view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["doc_id", "start", "rank", "next"])
+                columns = [ids[block.first + row], (at - first[row]).astype(np.int32), rank.view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["doc_id", "start", "rank"])
 
     # The first of equal stretches speaks for all of them.
     unsure = found.where("not later").groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("stretches"))
-    ranked = texts.dropDuplicates(["doc_id"]).join(unsure, "doc_id").select("doc_id", "text", "stretches")
-    ranked = ranked.mapInArrow(windows, "doc_id long, start int, rank long, next long")
-    # Ranks of half a window, paired with the rank half a window on, rank the whole window.
-    equal = Window.partitionBy("rank", "next").orderBy("doc_id", "start")
-    again = (F.row_number().over(equal) > 1) if within else (F.col("doc_id") > F.first("doc_id").over(equal))
-    single = ranked.withColumn("again", again).where("again").select("doc_id", "start", F.lit(window).alias("size"))
+    # A left join, so that the caller's own join of all texts can use the same shuffle.
+    ranked = texts.join(unsure, "doc_id", "left").select("doc_id", "text", "stretches")
+    ranked = ranked.mapInArrow(windows, "doc_id long, start int, rank long")
+    single = ranked.withColumn("again", after_first("rank")).where("again").select("doc_id", "start", F.lit(window).alias("size"))
     spans = found.where("later").select("doc_id", "start", F.col("size").cast("int")).union(single)
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", (F.col("start") + F.col("size")).alias("end"))).alias("spans"))
 

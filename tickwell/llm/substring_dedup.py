@@ -16,7 +16,7 @@ from tickwell.llm.hashing import Texts, byte_values, text_blocks
 from tickwell.llm.repeats import covered, repeated_spans
 
 LENGTH = 100
-PREFIX = 32
+PREFIX = 48
 
 
 def _bytes(block: Texts) -> tuple[np.ndarray, np.ndarray]:

@@ -22,6 +22,8 @@ from tickwell.llm.hashing import Texts, leading_minima, mixed, prefix_sums, span
 # Of a block of texts: a value for each unit (byte or word), and where each text's units begin.
 Units = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
 
+SPAN_UNITS = 1 << 16  # more than the units of any span, which packs as start * SPAN_UNITS + length
+
 
 def _stretches(sums: np.ndarray, first: np.ndarray, window: int, phrase: int) -> tuple[np.ndarray, ...]:
     """Row, start, end, phrase hash and whole hash of every stretch."""
@@ -38,14 +40,14 @@ def _stretches(sums: np.ndarray, first: np.ndarray, window: int, phrase: int) ->
     begins = np.flatnonzero(new)
     low = start[begins]
     high = start[np.append(begins[1:], len(start)) - 1] + window if len(begins) else low
-    return row[low], low, high, phrases[chosen[begins]], span_hashes(sums, low, high)
+    return row[low], low, high, phrases[chosen[begins]] >> np.uint64(16), span_hashes(sums, low, high)
 
 
 def repeated_spans(documents: DataFrame, units: Units, window: int, phrase: int, within: bool) -> DataFrame:
-    """(doc_id, spans): the units of each document covered by a window that also starts earlier.
+    """(doc_id, spans): the units of each document covered by a window that also starts earlier, for :func:`covered`.
 
     Earlier means in a smaller doc_id or, if ``within``, also further up in the same document.
-    Spans (start, end) may overlap.  Documents without repeats are left out.
+    Documents without repeats are left out.
     """
     staging = Staging(documents.sparkSession, "repeats")
     texts = documents.select("doc_id", "text")
@@ -99,13 +101,15 @@ def repeated_spans(documents: DataFrame, units: Units, window: int, phrase: int,
     ranked = ranked.mapInArrow(windows, "doc_id long, start int, rank long")
     single = ranked.withColumn("again", after_first("rank")).where("again").select("doc_id", "start", F.lit(window).alias("size"))
     spans = found.where("later").select("doc_id", "start", F.col("size").cast("int")).union(single)
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", (F.col("start") + F.col("size")).alias("end"))).alias("spans"))
+    packed = F.col("start").cast("long") * SPAN_UNITS + F.col("size")
+    return spans.groupBy("doc_id").agg(F.collect_list(packed).alias("spans"))
 
 
 def covered(spans: pa.Array, first: np.ndarray) -> np.ndarray:
     """Which units of a block lie in the spans of their row; the rows' units begin at ``first``."""
     count = pa.compute.fill_null(pa.compute.list_value_length(spans), 0).to_numpy(zero_copy_only=False)
-    flat = spans.flatten()
-    start, end = (flat.field(i).to_numpy().astype(np.int64) + np.repeat(first[:-1], count) for i in (0, 1))
+    start, length = np.divmod(spans.flatten().to_numpy(), SPAN_UNITS)
+    start += np.repeat(first[:-1], count)
+    end = start + length
     size = first[-1] + 1
     return np.cumsum(np.bincount(start, minlength=size) - np.bincount(end, minlength=size))[:-1] > 0

@@ -29,3 +29,8 @@ def key_to_date(key: Column | str) -> Column:
     return F.make_date(
         (k / 10000).cast("int"), ((k / 100) % 100).cast("int"), (k % 100).cast("int")
     )
+
+
+def timestamp_literal(moment: dt.date | dt.datetime) -> Column:
+    """A zone-less timestamp; it travels as text, so the time zone of the machine has no part in it."""
+    return F.lit(str(moment)).cast("timestamp_ntz")

@@ -5,33 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def _strip(url: Column, prefixes: list[str]) -> Column:
-    for p in prefixes:
-        url = F.replace(url, F.lit(p), F.lit(""))
-    return url
+WEB_SCHEME = "https?://"
 
 
 def url_host(url: Column) -> Column:
-    """Host: schemes removed, then the text before the first '/', then before the first '?'."""
-    stripped = _strip(url, ["android-app://", "http://", "https://"])
-    return F.split_part(F.split_part(stripped, F.lit("/"), F.lit(1)), F.lit("?"), F.lit(1))
+    """What stands between the scheme, if any, and the first '/' or '?'."""
+    return F.regexp_extract(F.regexp_replace(url, f"android-app://|{WEB_SCHEME}", ""), "^[^/?]*", 0)
 
 
 def url_path(url: Column) -> Column:
-    """Path without its leading '/', cut at the first '?'.
+    """The text from the first '/' to the next '?', both left out.
 
-    Without a '/', the cut starts just before the first '?' (giving an empty path), or
-    when there is neither, the whole text is the path.
+    A URL with neither is all path; one with only a '?' has an empty path.
     """
-    stripped = _strip(url, ["http://", "https://"])
-    slash = F.instr(stripped, "/")
-    start = F.when(slash > 0, slash).otherwise(F.instr(stripped, "?") - 1)
-    rest = F.right(stripped, F.length(stripped) - start)
-    return F.split_part(rest, F.lit("?"), F.lit(1))
+    behind_slash, plain = "^[^/]*/([^?]*)", r"^([^/?]+)\z"
+    either = f"{behind_slash}|{plain}"
+    bare = F.regexp_replace(url, WEB_SCHEME, "")
+    return F.concat(F.regexp_extract(bare, either, 1), F.regexp_extract(bare, either, 2))
 
 
 def url_parameter(url: Column, name: str) -> Column:
-    """Value of query parameter ``name``: text after ``name=`` up to the next '&'; NULL when empty."""
-    value = F.split_part(F.split_part(url, F.lit(f"{name}="), F.lit(2)), F.lit("&"), F.lit(1))
-    return F.nullif(value, F.lit(""))
+    """Value of query parameter ``name``, up to the next '&'; NULL when absent or empty."""
+    return F.nullif(F.regexp_extract(url, rf"\Q{name}=\E([^&]*)", 1), F.lit(""))

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwell.functions.calendar import timestamp_literal
+
 
 def not_null(df: DataFrame, column: str) -> DataFrame:
     """Rows where ``column`` is NULL (NaN is a value)."""
@@ -166,7 +168,7 @@ def recency(
 ) -> DataFrame:
     """Groups whose newest ``field`` is older than ``as_of`` minus the interval (NULL fails)."""
     value = F.to_date(F.col(field)) if ignore_time_component else F.col(field)
-    threshold = F.lit(as_of).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(interval_days)} DAYS")
+    threshold = timestamp_literal(as_of) - F.expr(f"INTERVAL {int(interval_days)} DAYS")
     if ignore_time_component:
         threshold = F.to_date(threshold)
     agg = df.groupBy(*group_by).agg(F.max(value).alias("newest"))

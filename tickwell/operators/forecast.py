@@ -41,19 +41,26 @@ def minmax_scale(features: DataFrame, fit_on: str = "all", splits: DataFrame | N
     """Scale the eight model features to [0, 1] per symbol; keep the close bounds.
 
     With ``fit_on='train'`` the bounds come from the symbol's 'train' samples only, so
-    later values may fall outside [0, 1].  A constant feature scales to 0.
+    later values may fall outside [0, 1]; a symbol too short for a 'train' sample takes them
+    from the rows before its first sample.  A constant feature scales to 0.
     """
     if fit_on == "all":
         fit_rows = features
     elif fit_on == "train":
         if splits is None:
             splits = split_labels(features)
-        fit_rows = features.join(splits.where(F.col("split") == "train").select("stock_price_id"), "stock_price_id", "left_semi")
+        fit_rows = features.join(splits.select("stock_price_id", F.col("split").alias("_split")), "stock_price_id", "left")
     else:
         raise ValueError(f"unknown fit_on {fit_on!r}")
+
+    def bound(pick, c: str) -> Column:
+        if fit_on == "all":
+            return pick(c).cast("double")
+        return F.coalesce(pick(F.when(F.col("_split") == "train", F.col(c))), pick(F.when(F.col("_split").isNull(), F.col(c)))).cast("double")
+
     bounds = fit_rows.groupBy("symbol").agg(
-        *[F.min(c).cast("double").alias(f"_lo_{c}") for c in MODEL_FEATURES],
-        *[F.max(c).cast("double").alias(f"_hi_{c}") for c in MODEL_FEATURES],
+        *[bound(F.min, c).alias(f"_lo_{c}") for c in MODEL_FEATURES],
+        *[bound(F.max, c).alias(f"_hi_{c}") for c in MODEL_FEATURES],
     )
     joined = features.join(bounds, "symbol", "left")
 

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwell.functions.calendar import timestamp_literal
 from tickwell.functions.keys import version_key
 
 
@@ -72,7 +73,7 @@ def apply_run(
     src = source.select(*[F.col(c).alias(f"_s_{c}") for c in source.columns])
     joined = open_v.join(src, open_v[key] == src[f"_s_{key}"], "full")
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in check_cols])
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = timestamp_literal(run_ts)
     in_src = F.col(f"_s_{key}").isNotNull()
     in_hist = F.col(key).isNotNull()
     changed = in_src & (~in_hist | ~same)

@@ -4,10 +4,12 @@ the raw table, and the incremental bookkeeping around them."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwell.functions.calendar import timestamp_literal
 from tickwell.operators import incremental, payloads
 from tickwell.operators.dedup import latest_per_key
 from tickwell.session import fresh_path, scratch_root
@@ -20,17 +22,15 @@ REPORT_KEY = ["symbol", "fiscal_date_ending", "report_type"]
 
 # --- provider responses ------------------------------------------------------------------
 
-def triaged(spark: SparkSession, tables_dir: str) -> DataFrame:
+def triaged(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
     """Landed responses with their parsed payload, status and reason.
 
-    Parsing dominates the cost per row, and a few large files can come out of the scan as
-    fewer partitions than the cluster has cores; those are spread round-robin first so
-    every core parses.  A scan that already has enough partitions is left alone.
+    Parsing dominates the cost per row.  Where the landed files are few and large,
+    ``partitions`` spreads their rows over so many tasks first.
     """
     landed = read_table(spark, tables_dir, "feed_payloads")
-    cores = spark.sparkContext.defaultParallelism
-    if landed.rdd.getNumPartitions() < cores:
-        landed = landed.repartition(cores)
+    if partitions:
+        landed = landed.repartition(partitions)
     return payloads.triage_status(payloads.with_variant(landed))
 
 
@@ -72,8 +72,12 @@ def decode_company_profile_job(spark: SparkSession, tables_dir: str) -> DataFram
     return payloads.decode_profiles(_accepted(spark, tables_dir))
 
 
-def kept_report_records(accepted: DataFrame, mode: str = "daily") -> DataFrame:
-    """Decoded records of the four report endpoints that a fetch loop would keep."""
+def kept_report_records(accepted: DataFrame, mode: str = "daily", stored: DataFrame | None = None) -> DataFrame:
+    """Decoded records of the four report endpoints that a fetch loop would keep.
+
+    In daily mode a record must be newer than all reports of its symbol that earlier fetches
+    brought or that ``stored`` (endpoint, symbol, fiscal_date_ending) already holds.
+    """
     parts = []
     for endpoint in REPORT_ENDPOINTS:
         rec = payloads.decode_reports(accepted, endpoint).select(
@@ -85,9 +89,13 @@ def kept_report_records(accepted: DataFrame, mode: str = "daily") -> DataFrame:
         records = records.unionByName(p)
     records = records.where(F.col("fiscal_date_ending").isNotNull())
     if mode == "historical":
-        return records.where(F.col("fiscal_date_ending") >= F.lit(incremental.HISTORY_START).cast("timestamp_ntz"))
+        return records.where(F.col("fiscal_date_ending") >= timestamp_literal(incremental.HISTORY_START))
     if mode != "daily":
         raise ValueError(f"unknown mode {mode!r}")
+    if stored is not None:
+        newest = stored.groupBy("endpoint", "symbol").agg(F.max("fiscal_date_ending").alias("_stored"))
+        records = records.join(newest, ["endpoint", "symbol"], "left")
+        records = records.where(F.col("_stored").isNull() | (F.col("fiscal_date_ending") > F.col("_stored"))).drop("_stored")
     # Each fetch's newest fiscal date comes from its payload row directly, so the records
     # are decoded once, for the rows that are kept.
     per_fetch = accepted.where(F.col("endpoint").isin(list(REPORT_ENDPOINTS))).select(
@@ -99,10 +107,10 @@ def kept_report_records(accepted: DataFrame, mode: str = "daily") -> DataFrame:
     )
 
 
-def report_feed_ingest(accepted: DataFrame, mode: str = "daily") -> DataFrame:
+def report_feed_ingest(accepted: DataFrame, mode: str = "daily", stored: DataFrame | None = None) -> DataFrame:
     """One row per kept (endpoint, symbol, fiscal date, report type), naming the latest
     fetch that holds it."""
-    kept = kept_report_records(accepted, mode)
+    kept = kept_report_records(accepted, mode, stored)
     return kept.groupBy("endpoint", "symbol", "fiscal_date_ending", "report_type").agg(
         F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id")
     )
@@ -130,13 +138,15 @@ def report_feed_ingest_job(
     # all read the checkpointed parse.
     classified = triaged(spark, tables_dir).checkpoint(eager=True)
     accepted = classified.where(F.col("status") == "ok")
-    result = report_feed_ingest(accepted, mode).checkpoint(eager=True)
     old = {}
     for endpoint in REPORT_ENDPOINTS:
         if lake_dir:
             old[endpoint] = read_lake(spark, f"{lake_dir}/{endpoint}", _lake_schema(spark, accepted, endpoint))
+    held = [lake.select(F.lit(e).alias("endpoint"), "symbol", "fiscal_date_ending") for e, lake in old.items() if lake is not None]
+    stored = reduce(DataFrame.union, held) if held else None
+    result = report_feed_ingest(accepted, mode, stored).checkpoint(eager=True)
     quarantine(classified, f"{out_dir}/_quarantine")
-    stamp = F.lit(run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
+    stamp = timestamp_literal(run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     for endpoint in REPORT_ENDPOINTS:
         keys = result.where(F.col("endpoint") == endpoint).select("fetch_id", "fiscal_date_ending", "report_type")
         decoded = payloads.decode_reports(accepted, endpoint)
@@ -277,9 +287,9 @@ def new_reports_job(
         t1 = _last_load(raw)
     if t0 is None:
         t0 = t1 - dt.timedelta(days=90)
-    stored = raw.where(F.col("load_timestamp") <= F.lit(t0).cast("timestamp_ntz"))
+    stored = raw.where(F.col("load_timestamp") <= timestamp_literal(t0))
     batch = raw.where(
-        (F.col("load_timestamp") > F.lit(t0).cast("timestamp_ntz")) & (F.col("load_timestamp") <= F.lit(t1).cast("timestamp_ntz"))
+        (F.col("load_timestamp") > timestamp_literal(t0)) & (F.col("load_timestamp") <= timestamp_literal(t1))
     )
     return incremental.new_since_watermark(batch, stored, "symbol", "fiscal_date_ending", mode)
 
@@ -292,7 +302,7 @@ def market_cap_upsert_job(
     caps = read_table(spark, tables_dir, "market_caps")
     if t is None:
         t = _last_load(caps) - dt.timedelta(days=30)
-    cut = F.lit(t).cast("timestamp_ntz")
+    cut = timestamp_literal(t)
     target = latest_per_key(caps.where(F.col("load_timestamp") <= cut), ["symbol", "date"])
     source = latest_per_key(caps.where(F.col("load_timestamp") > cut), ["symbol", "date"])
     merged = incremental.upsert(target, source, ["symbol", "date"])

@@ -108,7 +108,9 @@ def technical_indicators_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def earnings_impact_job(spark: SparkSession, tables_dir: str, offset_days: int = 3) -> DataFrame:
     """Earnings event study over current company versions."""
     wh = Warehouse(spark, tables_dir)
-    return earnings_impact(wh.fact_earnings, wh.fact_stock_price, wh.dim_company, offset_days)
+    # Closes need no company version, so they come from staging.
+    prices = wh.stg_stock_price.select("symbol", date_key("date").alias("date_key"), "close_price")
+    return earnings_impact(wh.fact_earnings, prices, wh.dim_company, offset_days)
 
 
 # Horizons, in trading days after the report day, of the post-earnings drift.

@@ -14,12 +14,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwell.functions.calendar import CALENDAR_END, CALENDAR_START, date_key, key_to_date
+from tickwell.functions.calendar import CALENDAR_END, CALENDAR_START, date_key, key_to_date, timestamp_literal
 from tickwell.operators.dedup import latest_per_key
 from tickwell.operators.history import apply_run, replay_history
 from tickwell.operators.pit_join import point_in_time_join
 from tickwell.plans import staging
 from tickwell.sources.fields import BALANCE_SHEET_MEASURES, CASH_FLOW_MEASURES, INCOME_STATEMENT_MEASURES
+from tickwell.session import fresh_path, scratch_root
 from tickwell.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -141,12 +142,16 @@ def company_snapshot(company_profiles: DataFrame) -> DataFrame:
     return versions.select("scd_id", *staged.columns, "valid_from", "valid_to")
 
 
-def apply_snapshot_run(history: DataFrame, profiles_batch: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def apply_snapshot_run(
+    history: DataFrame, profiles_batch: DataFrame, run_ts: dt.datetime, last: dt.datetime | None = None
+) -> DataFrame:
     """Apply one profile load (all rows stamped ``run_ts``) to a stored snapshot.
 
-    Raises ``ValueError`` when ``run_ts`` is not later than the last applied run.
+    Raises ``ValueError`` when ``run_ts`` is not later than ``last``, the last applied run.
+    A run that changed nothing leaves no version, so callers keep ``last`` beside the
+    snapshot (see :func:`write_snapshot`); without it the newest version stands in.
     """
-    last = history.agg(F.max("valid_from")).first()[0]
+    last = last or history.agg(F.max("valid_from")).first()[0]
     if last is not None and run_ts <= last:
         raise ValueError(f"snapshot run {run_ts} is not later than the last applied run {last}")
     staged = staging.stage_company(latest_per_key(profiles_batch, ["symbol"]))
@@ -162,9 +167,9 @@ def dim_company(snapshot: DataFrame) -> DataFrame:
         F.col("scd_id").alias("company_key"),
         F.col("company_info_id").alias("company_id"),
         *profile_cols,
-        F.when(F.col("valid_from") == first, F.lit(BACKDATED_START).cast("timestamp_ntz"))
+        F.when(F.col("valid_from") == first, timestamp_literal(BACKDATED_START))
         .otherwise(F.col("valid_from")).alias("valid_from"),
-        F.coalesce("valid_to", F.lit(OPEN_END).cast("timestamp_ntz")).alias("valid_to"),
+        F.coalesce("valid_to", timestamp_literal(OPEN_END)).alias("valid_to"),
         F.col("valid_to").isNull().alias("is_current"),
     )
 
@@ -305,9 +310,24 @@ class Warehouse:
 
 # --- jobs --------------------------------------------------------------------------------
 
-def company_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Company history replayed over every profile load."""
-    return Warehouse(spark, tables_dir).company_snapshot
+def write_snapshot(snapshot: DataFrame, last_run: dt.datetime | None, path: str) -> None:
+    """Write a snapshot to a new path, with the last applied run beside it."""
+    snapshot.write.mode("errorifexists").parquet(f"{path}/versions")
+    run = F.lit(None).cast("timestamp_ntz") if last_run is None else timestamp_literal(last_run)
+    snapshot.sparkSession.range(1).select(run.alias("last_run")).write.mode("errorifexists").parquet(f"{path}/run")
+
+
+def read_snapshot(spark: SparkSession, path: str) -> tuple[DataFrame, dt.datetime | None]:
+    """A written snapshot and its last applied run."""
+    return spark.read.parquet(f"{path}/versions"), spark.read.parquet(f"{path}/run").first().last_run
+
+
+def company_snapshot_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Company history replayed over every profile load, written as a table to a new path."""
+    path = out_dir or fresh_path(scratch_root(spark), "company-snapshot")
+    last = read_table(spark, tables_dir, "company_profiles").agg(F.max("load_timestamp")).first()[0]
+    write_snapshot(Warehouse(spark, tables_dir).company_snapshot, last, path)
+    return read_snapshot(spark, path)[0]
 
 
 def dim_company_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,13 +63,14 @@ def fresh_path(root: str, name: str) -> str:
 def scratch_root(spark: SparkSession) -> str:
     """Shared folder for a job's staged tables and hand-off files.
 
-    The session's ``spark.checkpoint.dir`` when set; otherwise a folder below the
-    session's warehouse directory (the cluster's table storage), which then also
-    becomes the checkpoint folder.
+    The session's ``spark.checkpoint.dir``.  A local session without one uses a folder
+    below its warehouse directory, which then also becomes the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     root = warehouse.rstrip("/") + "/tickwell-scratch"
     spark.conf.set("spark.checkpoint.dir", root)

@@ -19,6 +19,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("encoding", "UTF-8")
         .option("dateFormat", "yyyy-MM-dd")
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -40,6 +42,8 @@ def write_delimited_dump(df: DataFrame, path: str) -> None:
     ``""`` so it stays distinct from NULL, and text holding a quote is quoted."""
     (
         df.write.mode("errorifexists")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("sep", "\t")
         .option("header", False)
         .option("nullValue", "\\N")
@@ -79,8 +83,8 @@ def read_lake(spark: SparkSession, path: str, schema: StructType | str) -> DataF
     if not fs.exists(hpath):
         return None
     df = spark.read.schema(schema).parquet(path)
-    # Touch the files now so corruption surfaces before anything is written.
-    df.limit(1).collect()
+    # Counting reads the footer of every file, so a damaged one surfaces before anything is written.
+    df.count()
     return df
 
 

@@ -50,9 +50,10 @@ def read_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
 def price_stream_load_job(
     spark: SparkSession, tables_dir: str, raw_dir: str | None = None, checkpoint_dir: str | None = None
 ) -> DataFrame:
-    """Stream the landed price table into a raw table and return the raw table."""
+    """Stream the landed price table, one file or a folder of them, into a raw table and return that."""
     root = scratch_root(spark)
     raw_dir = raw_dir or fresh_path(root, "raw-price-stream")
     checkpoint_dir = checkpoint_dir or fresh_path(root, "price-stream-checkpoint")
-    run_price_stream(spark, tables_dir, raw_dir, checkpoint_dir, file_glob="price_bars.parquet")
+    # Given as a pattern, the table may be a single file as well as a folder.
+    run_price_stream(spark, f"{tables_dir}/{{price_bars.parquet}}", raw_dir, checkpoint_dir)
     return read_raw(spark, raw_dir)

@@ -66,22 +66,23 @@ def _compare(texts: DataFrame, members: DataFrame, queries: DataFrame, matcher:
 
 
 def _similar_groups(keys: DataFrame) -> DataFrame:
-    """(id, group): texts with the same most frequent key, a few to a group."""
+    """(id, component, group): texts with the same most frequent key, a few to a group, connected ones together."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, group, held = None, 0, 0
         for batch in batches:
             groups = []
-            for key, node in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for key, node in zip(batch.column("common").to_pylist(), batch.column("id").to_pylist()):
                 if key != last or held == GROUP_MEMBERS:
                     last, group, held = key, node, 0
                 held += 1
                 groups.append(group)
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(groups, pa.int64())], ["id", "group"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("component"), pa.array(groups, pa.int64())], ["id", "component", "group"])
 
-    common = keys.groupBy("id").agg(F.max(F.struct("n", "part", "key")).alias("common"))
-    ordered = common.select("common", "id").repartitionByRange("common", "id").sortWithinPartitions("common", "id")
-    return ordered.select(F.xxhash64("common"), "id").mapInArrow(number, "id long, group long")
+    common = keys.groupBy("id", "component").agg(F.max(F.struct("n", "part", "key")).alias("common"))
+    order = ["common", "component", "id"]
+    ordered = common.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn("common", F.xxhash64("common")).mapInArrow(number, "id long, component long, group long")
 
 
 def connect_similar(staging: Staging, keys: DataFrame, texts: Callable[[DataFrame], DataFrame], matcher: Matcher) -> DataFrame:
@@ -105,10 +106,14 @@ def connect_similar(staging: Staging, keys: DataFrame, texts: Callable[[DataFram
     largest = F.max(F.struct("members", "component"))["component"].alias("largest")
     met = counts.groupBy("part", "key").agg(largest, F.count("*").alias("met")).where("met > 1").drop("met")
     placed = staging.save(placed.join(met, ["part", "key"]))
-    # The largest connected group under a key only answers; members of the others ask.
-    members = staging.save(_similar_groups(placed).join(placed.select("id", "component").distinct(), "id").select("group", "id", "component"))
-    answering = placed.join(members.select("id", "group"), "id").select("part", "key", "group").distinct()
-    asking = placed.where("component <> largest").select("part", "key", "id", "component")
-    queries = staging.save(asking.join(answering, ["part", "key"]).select("group", "id", "component").distinct())
+    members = staging.save(_similar_groups(placed))
+    grouped = placed.join(members.select("id", "group"), "id")
+    # The largest connected group under a key only answers; members of the others ask.  Of two
+    # small groups without it, one asks the other.
+    of_largest = F.max(F.col("component") == F.col("largest")).alias("of_largest")
+    answering = grouped.groupBy("part", "key", "group").agg(of_largest)
+    asking = grouped.where("component <> largest").select("part", "key", "id", "component", F.col("group").alias("own"))
+    queries = asking.join(answering, ["part", "key"]).where("of_largest or own <= group")
+    queries = staging.save(queries.select("group", "id", "component").distinct())
     more = staging.save(_compare(texts, members, queries, matcher))
     return connected_groups(staging, links.union(more))

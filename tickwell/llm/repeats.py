@@ -43,11 +43,11 @@ def _stretches(sums: np.ndarray, first: np.ndarray, window: int, phrase: int) ->
     return row[low], low, high, phrases[chosen[begins]] >> np.uint64(16), span_hashes(sums, low, high)
 
 
-def repeated_spans(documents: DataFrame, units: Units, window: int, phrase: int, within: bool) -> DataFrame:
-    """(doc_id, spans): the units of each document covered by a window that also starts earlier, for :func:`covered`.
+def repeated_places(documents: DataFrame, units: Units, window: int, phrase: int, within: bool, origins: bool) -> DataFrame:
+    """(doc_id, start, size): every stretch of ``window`` units or more that also starts earlier.
 
     Earlier means in a smaller doc_id or, if ``within``, also further up in the same document.
-    Documents without repeats are left out.
+    With ``origins``, a column ``origin`` (doc_id, start) tells where it starts first.
     """
     staging = Staging(documents.sparkSession, "repeats")
     texts = documents.select("doc_id", "text")
@@ -64,13 +64,16 @@ def repeated_spans(documents: DataFrame, units: Units, window: int, phrase: int,
     found = texts.where("doc_id is not null").mapInArrow(read, "doc_id long, start int, size short, phrase long, whole long")
     order = Window.partitionBy("phrase").orderBy("whole", "doc_id", "start")
     around = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    place = F.struct("doc_id", "start") if within else F.col("doc_id")
-    after_first = lambda *equal: place > F.first(place).over(Window.partitionBy(*equal).orderBy("doc_id", "start"))
+    place = F.struct("doc_id", "start")
+    first = lambda *equal: F.first(place).over(Window.partitionBy(*equal).orderBy("doc_id", "start"))
+    later = place > F.col("origin") if within else F.col("doc_id") > F.col("origin.doc_id")
+    origin = ["origin"] if origins else []
     found = (
         found.withColumn("mixed", F.first("whole").over(around) != F.last("whole").over(around))
-        .withColumn("later", after_first("phrase", "whole"))
+        .withColumn("origin", first("phrase", "whole"))
+        .withColumn("later", later)
         .where("mixed or later")
-        .select("doc_id", "start", "size", "later")
+        .select("doc_id", "start", "size", "later", *origin)
     )
     found = staging.save(found)
 
@@ -99,10 +102,15 @@ def repeated_spans(documents: DataFrame, units: Units, window: int, phrase: int,
     # A left join, so that the caller's own join of all texts can use the same shuffle.
     ranked = texts.join(unsure, "doc_id", "left").select("doc_id", "text", "stretches")
     ranked = ranked.mapInArrow(windows, "doc_id long, start int, rank long")
-    single = ranked.withColumn("again", after_first("rank")).where("again").select("doc_id", "start", F.lit(window).alias("size"))
-    spans = found.where("later").select("doc_id", "start", F.col("size").cast("int")).union(single)
+    single = ranked.withColumn("origin", first("rank")).where(later).select("doc_id", "start", F.lit(window).alias("size"), *origin)
+    return found.where("later").select("doc_id", "start", F.col("size").cast("int"), *origin).union(single)
+
+
+def repeated_spans(documents: DataFrame, units: Units, window: int, phrase: int, within: bool) -> DataFrame:
+    """(doc_id, spans): the places of :func:`repeated_places` for :func:`covered`; documents without any are left out."""
+    places = repeated_places(documents, units, window, phrase, within, origins=False)
     packed = F.col("start").cast("long") * SPAN_UNITS + F.col("size")
-    return spans.groupBy("doc_id").agg(F.collect_list(packed).alias("spans"))
+    return places.groupBy("doc_id").agg(F.collect_list(packed).alias("spans"))
 
 
 def covered(spans: pa.Array, first: np.ndarray) -> np.ndarray:

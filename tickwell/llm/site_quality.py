@@ -7,7 +7,7 @@ where a site has few documents, then serve as the prior of each document.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -61,8 +61,7 @@ def text_features(texts: pa.Array):
 
 
 def _fit(matrix: np.ndarray, labels: np.ndarray, ridge: float = 0.1, steps: int = 25) -> np.ndarray:
-    """Weights of a ridge-penalised logistic regression by Newton's method; the last one is the intercept."""
-    matrix = np.column_stack([matrix, np.ones(len(matrix))])
+    """Weights of a ridge-penalised logistic regression by Newton's method; the last column is all ones, for the intercept."""
     weights, penalty = np.zeros(matrix.shape[1]), np.full(matrix.shape[1], ridge)
     penalty[-1] = 1e-6
     for _ in range(steps):
@@ -79,15 +78,12 @@ def _fit(matrix: np.ndarray, labels: np.ndarray, ridge: float = 0.1, steps: int
 class TextClassifier:
     """A fitted classifier: weights of word buckets (present or not) and of the byte mix."""
 
-    def __init__(self, texts: pa.Array, labels: np.ndarray):
-        """Fit on labelled texts.  Words are chosen by how far their share among positives is from that among negatives."""
-        labels, pairs, mixes, first = np.asarray(labels, float), [], [], 0
-        for buckets, rows, mix in text_features(texts):
-            pairs.append(np.unique((rows + first) * BUCKETS + buckets))
-            mixes.append(mix)
-            first += len(mix)
-        pairs, mix = np.concatenate(pairs), np.vstack(mixes)
-        rows, buckets = pairs // BUCKETS, pairs % BUCKETS
+    def __init__(self, buckets: np.ndarray, rows: np.ndarray, mix: np.ndarray, labels: np.ndarray):
+        """Fit on the different word buckets of each labelled row and its mix.
+
+        Words are chosen by how far their share among positives is from that among negatives.
+        """
+        labels = np.asarray(labels, float)
         with_word = np.bincount(buckets, minlength=BUCKETS).astype(float)
         positive = np.bincount(buckets, labels[rows], minlength=BUCKETS)
         rate = labels.mean()
@@ -98,9 +94,11 @@ class TextClassifier:
         self.centre, self.scale = mix.mean(0), mix.std(0) + 1e-9
         place = np.searchsorted(self.words, buckets)
         hit = (place < len(self.words)) & (self.words[np.minimum(place, max(len(self.words) - 1, 0))] == buckets) if len(self.words) else np.zeros(len(buckets), bool)
-        present = np.zeros((len(labels), len(self.words)))
-        present[rows[hit], place[hit]] = 1
-        weights = _fit(np.hstack([present, (mix - self.centre) / self.scale]), labels)
+        matrix = np.zeros((len(labels), len(self.words) + mix.shape[1] + 1))
+        matrix[rows[hit], place[hit]] = 1
+        matrix[:, len(self.words) : -1] = (mix - self.centre) / self.scale
+        matrix[:, -1] = 1
+        weights = _fit(matrix, labels)
         self.of_word = np.zeros(len(self.words) + 1)
         self.of_word[:-1], self.of_mix, self.intercept = weights[: len(self.words)], weights[-1 - mix.shape[1] : -1], weights[-1]
 
@@ -114,21 +112,39 @@ class TextClassifier:
         return out
 
 
+def _features_by_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different word buckets and the mix of each text, with its labels."""
+    for batch in batches:
+        first = 0
+        for buckets, rows, mix in text_features(batch.column("text")):
+            n, pairs = len(mix), np.unique(rows * BUCKETS + buckets)
+            ends = np.searchsorted(pairs, np.arange(n + 1) * BUCKETS).astype(np.int32)
+            words = pa.ListArray.from_arrays(ends, (pairs % BUCKETS).astype(np.int32))
+            mixes = pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * mix.shape[1], mix.ravel())
+            labels = [batch.column(c).slice(first, n) for c in ("low", "toxic")]
+            yield pa.RecordBatch.from_arrays([words, mixes, *labels], ["words", "mix", "low", "toxic"])
+            first += n
+
+
 def fit_classifiers(documents: DataFrame, labels: DataFrame) -> tuple[TextClassifier, TextClassifier]:
     """Classifiers of low quality and of toxicity.
 
     They are fitted on at most ``LABELLED_ROWS`` labelled documents, those with the smallest
-    hashes of their ids.
+    hashes of their ids.  The texts are read where they lie; only their features are collected.
     """
     known = labels.where("doc_id is not null and quality is not null and toxic is not null").select("doc_id", "quality", "toxic")
     chosen = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS)
     # At most LABELLED_ROWS narrow rows, so they can go to every task.
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality", "toxic").toArrow()
-    texts = rows["text"].combine_chunks()
-    texts = texts if isinstance(texts, pa.Array) else pa.array([], pa.string())
-    if not len(texts):
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = texts.select("text", (F.col("quality") == 0).alias("low"), (F.col("toxic") == 1).alias("toxic"))
+    found = texts.mapInArrow(_features_by_row, "words array<int>, mix array<double>, low boolean, toxic boolean").toArrow()
+    if not found.num_rows:
         raise ValueError("no document has a label")
-    return TextClassifier(texts, rows["quality"].to_numpy() == 0), TextClassifier(texts, rows["toxic"].to_numpy() == 1)
+    sizes = pa.compute.list_value_length(found["words"]).to_numpy()
+    rows, buckets = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), pa.compute.list_flatten(found["words"]).to_numpy()
+    mix = pa.compute.list_flatten(found["mix"]).to_numpy().reshape(len(sizes), -1)
+    low, toxic = (TextClassifier(buckets, rows, mix, found[c].to_numpy()) for c in ("low", "toxic"))
+    return low, toxic
 
 
 def evidence(classifiers: Sequence[TextClassifier]):

@@ -90,6 +90,28 @@ def test_lines_keep_their_first_occurrence(spark):
     assert got[3] == ("Nothing like the others is written on this line", 1)
 
 
+@pytest.mark.parametrize("n_words", [5, 10, 20, 40])
+def test_changed_lines_are_found_like_by_brute_force(spark, n_words):
+    # Invented words; each second line is a copy with as many words changed as the similarity allows.
+    rng = np.random.default_rng(n_words)
+    word = lambda: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), rng.integers(2, 10)))
+    lines = []
+    for _ in range(150):
+        first = [word() for _ in range(n_words)]
+        copy, room = list(first), len(" ".join(first)) // 5
+        for at in rng.permutation(n_words):
+            new = word()
+            if max(len(new), len(first[at])) <= room:
+                copy[at], room = new, room - max(len(new), len(first[at]))
+        lines += [" ".join(first), " ".join(copy)]
+    alike = lambda a, b: line_dedup.edit_distance(lines[a], lines[b]) <= 0.2 * max(len(lines[a]), len(lines[b]))
+    component = groups(range(len(lines)), alike)
+    later = {i for i, first in component.items() if i != first}
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    removed = {r.doc_id for r in line_dedup.deduplicate_lines(table).where("n_removed > 0").collect()}
+    assert removed <= later and len(removed) >= 0.9 * len(later) > 100
+
+
 def test_edit_distance():
     assert [line_dedup.edit_distance(*x) for x in (("", "abc"), ("kitten", "sitting"), ("same", "same"), ("ab", "ba"))] == [3, 3, 0, 2]
 

@@ -86,7 +86,7 @@ def test_lines_keep_their_first_occurrence(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.deduplicate_lines(table).collect()}
     assert got[1] == (rows[0][1], 0) and got[None] == (first, 0)
-    assert got[2] == ("short line", 1) and got[6] == ("", 2) and got[4] == (None, 0) and got[5] == ("", 0)
+    assert got[2] == ("", 2) and got[6] == ("", 2) and got[4] == (None, 0) and got[5] == ("", 0)
     assert got[3] == ("Nothing like the others is written on this line", 1)
 
 

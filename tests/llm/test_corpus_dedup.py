@@ -130,6 +130,14 @@ def test_embeddings_equal_brute_force(spark):
     assert got == {i: (sum(linked(i, j) for j in ids if j != i), component[i], component[i] == i) for i in ids}
 
 
+def test_tight_groups_of_embeddings_link_to_each_other(spark):
+    rng = np.random.default_rng(5)
+    centres = np.eye(16)[0] + np.outer([0, 0.14, 1], np.eye(16)[1])  # the first two link, the third is far
+    rows = [(i, (centres[i % 3] + rng.normal(size=16) * 0.001).tolist(), 1) for i in range(36)]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert got == {i: (11, 2) if i % 3 == 2 else (23, 0) for i in range(36)}
+
+
 def test_nothing_in_nothing_out(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     for operator in (shingle_join.similar_documents, phrase_dedup.without_passages, substring_dedup.without_repeats, line_dedup.deduplicate_lines):

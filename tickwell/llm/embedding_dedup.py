@@ -3,7 +3,9 @@
 Several random orders of the vectors give every vector its first neighbours.  Each round of the
 descent then looks at the neighbours of neighbours, until an audit against brute force finds
 nearly every link.  A neighbour list holds few entries; where close vectors form a larger group
-its lists are full, so they are enlarged to the whole group, block by block, before counting.
+its lists are full and may hold no link that leads out of the group.  Vectors with full lists are
+therefore compared across groups, where the groups' extents allow a link, and then each whole group
+is compared, block by block, to count links.
 """
 
 from __future__ import annotations
@@ -99,7 +101,7 @@ def _descend(lists: DataFrame, vectors: DataFrame) -> DataFrame:
 def _recall(lists: DataFrame, vectors: DataFrame) -> float:
     """Share of links found, among those of a few vectors that have any, by brute force.
 
-    A full list counts as complete: its group is searched whole later.
+    A full list counts as complete: its vector is compared with all others that may link later.
     """
     linked = lists.where(F.col("cosine") >= SIMILARITY).groupBy("a").agg(F.count("*").alias("found"))
     some = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED)
@@ -113,8 +115,8 @@ def _recall(lists: DataFrame, vectors: DataFrame) -> float:
     return row.found / row.true if row.true else 1.0
 
 
-def _count_links(grouped: DataFrame) -> DataFrame:
-    """(vec_id, n_links) by comparing all members of each group, a pair of blocks at a time."""
+def _blocks(grouped: DataFrame) -> DataFrame:
+    """The members of each group in blocks: ids, copies and unit vectors as bytes."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,6 +128,45 @@ def _count_links(grouped: DataFrame) -> DataFrame:
                     ids, copies = (rows.column(c).to_numpy() for c in ("vec_id", "copies"))
                     yield _batch(component=[int(group[low])], block=[int(ids[0])], ids=[ids.tobytes()], copies=[copies.tobytes()], unit=[_unit(rows.column("embedding")).tobytes()])
 
+    ordered = grouped.select("component", "vec_id", "copies", "embedding").repartitionByRange("component", "vec_id").sortWithinPartitions("component", "vec_id")
+    return ordered.mapInArrow(pack, "component long, block long, ids binary, copies binary, unit binary")
+
+
+def _links_between(staging: Staging, lists: DataFrame, groups: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Links (a, b) between vectors with full lists in different groups, one for each pair of blocks.
+
+    Any other link stands in the list of an end that has room for it.  Two groups can only link if
+    the angle between one member of each is at most both groups' widest angles from it and that of a link.
+    """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                ids, unit, others, other = (np.frombuffer(column[row].as_py(), kind) for column, kind in zip(batch.columns, (np.int64, float, np.int64, float)))
+                near = unit.reshape(len(ids), -1) @ other.reshape(len(others), -1).T
+                a, b = np.unravel_index(near.argmax(), near.shape)
+                if near[a, b] >= SIMILARITY:
+                    yield _batch(a=ids[[a]], b=others[[b]])
+
+    full = lists.where(F.col("cosine") >= SIMILARITY).groupBy("a").count().where(F.col("count") >= NEIGHBOURS).select(F.col("a").alias("vec_id"))
+    members = staging.save(groups.join(full, "vec_id").join(vectors, "vec_id"))
+    angle = lambda a, b: F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), _cosine(a, b))))
+    centres = members.join(members.groupBy("component").agg(F.min("vec_id").alias("vec_id")), ["component", "vec_id"]).select("component", "label", F.col("embedding").alias("x"))
+    widest = members.join(centres.select("component", "x"), "component").groupBy("component").agg(F.max(angle("x", "embedding")).alias("width"))
+    centres = staging.save(centres.join(widest, "component"))
+    others = centres.select(F.col("component").alias("other"), F.col("label").alias("of"), F.col("x").alias("y"), F.col("width").alias("reach"))
+    may_link = (F.col("label") == F.col("of")) & (F.col("component") < F.col("other")) & (F.size("x") == F.size("y"))
+    may_link &= angle("x", "y") <= F.col("width") + F.col("reach") + float(np.arccos(SIMILARITY)) + 1e-6
+    near = centres.join(others, may_link).select("component", "other")
+    blocks = staging.save(_blocks(members))
+    right = blocks.select(F.col("component").alias("other"), F.col("ids").alias("others"), F.col("unit").alias("other_unit"))
+    pairs = near.join(blocks.select("component", "ids", "unit"), "component").join(right, "other")
+    return pairs.select("ids", "unit", "others", "other_unit").mapInArrow(link, "a long, b long")
+
+
+def _count_links(grouped: DataFrame) -> DataFrame:
+    """(vec_id, n_links) by comparing all members of each group, a pair of blocks at a time."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
@@ -133,8 +174,7 @@ def _count_links(grouped: DataFrame) -> DataFrame:
                 linked = unit.reshape(len(ids), -1) @ other.reshape(len(copies), -1).T >= SIMILARITY
                 yield _batch(vec_id=ids, n_links=linked @ copies)
 
-    ordered = grouped.select("component", "vec_id", "copies", "embedding").repartitionByRange("component", "vec_id").sortWithinPartitions("component", "vec_id")
-    blocks = ordered.mapInArrow(pack, "component long, block long, ids binary, copies binary, unit binary")
+    blocks = _blocks(grouped)
     pairs = blocks.select("component", "ids", "unit").join(blocks.select("component", F.col("unit").alias("other"), "copies"), "component")
     counts = pairs.select("ids", "unit", "other", "copies").mapInArrow(count, "vec_id long, n_links long")
     return counts.groupBy("vec_id").agg((F.sum("n_links") - 1).alias("n_links"))
@@ -159,8 +199,11 @@ def near_duplicates(embeddings: DataFrame) -> DataFrame:
         if _recall(lists, vectors) >= LEAST_RECALL:
             break
         lists = staging.save(_nearest(lists.union(_first_neighbours(vectors, turn))))
-    groups = connected_groups(staging, lists.where(F.col("cosine") >= SIMILARITY).select("a", "b"))
-    groups = staging.save(groups.withColumnRenamed("node", "vec_id"))
+    links = lists.where(F.col("cosine") >= SIMILARITY).select("a", "b")
+    groups = staging.save(connected_groups(staging, links).withColumnRenamed("node", "vec_id"))
+    between = staging.save(_links_between(staging, lists, groups, vectors))
+    if not between.isEmpty():
+        groups = staging.save(connected_groups(staging, links.union(between)).withColumnRenamed("node", "vec_id"))
     counts = _count_links(groups.join(vectors, "vec_id"))
     of_alike = vectors.join(groups.join(counts, "vec_id"), "vec_id", "left").select(
         "label", "embedding", F.coalesce("n_links", F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")

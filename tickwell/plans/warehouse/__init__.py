@@ -160,17 +160,23 @@ def apply_snapshot_run(
 
 
 def dim_company(snapshot: DataFrame) -> DataFrame:
-    """Versions with the first of each symbol backdated to 1900 and open ends at 9999-12-31."""
-    first = F.min("valid_from").over(Window.partitionBy("symbol"))
+    """Versions whose validity tiles 1900 to 9999-12-31 for every symbol.
+
+    A symbol stored in several spellings has the versions of all of them in one line, so
+    each moment has one version.  Two spellings that changed in the same run leave an
+    empty interval.
+    """
+    line = Window.partitionBy("symbol").orderBy("valid_from", "company_info_id")
+    following = F.lead("valid_from").over(line)
     profile_cols = [c for c in snapshot.columns if c not in ("scd_id", "company_info_id", "valid_from", "valid_to")]
     return snapshot.select(
         F.col("scd_id").alias("company_key"),
         F.col("company_info_id").alias("company_id"),
         *profile_cols,
-        F.when(F.col("valid_from") == first, timestamp_literal(BACKDATED_START))
+        F.when(F.row_number().over(line) == 1, timestamp_literal(BACKDATED_START))
         .otherwise(F.col("valid_from")).alias("valid_from"),
-        F.coalesce("valid_to", timestamp_literal(OPEN_END)).alias("valid_to"),
-        F.col("valid_to").isNull().alias("is_current"),
+        F.coalesce(following, timestamp_literal(OPEN_END)).alias("valid_to"),
+        following.isNull().alias("is_current"),
     )
 
 

@@ -88,8 +88,5 @@ def test_sequential_values_reports_gaps(spark):
     assert out == [(dt.date(2020, 1, 5), dt.date(2020, 1, 3)), (dt.date(2020, 1, 9), dt.date(2020, 1, 6))]
 
 
-def test_normalize_headers_and_price_bars(spark):
-    df = spark.createDataFrame([("2020-01-02", 1.0, 2.0, 0.5, 1.5, 10)], "`Date` string, `Open` double, `High` double, `Low` double, `Close` double, `Volume` bigint")
-    bars = reshape.normalize_price_bars(df, "AAA").first()
-    assert bars["symbol"] == "AAA" and bars["close_price"] == 1.5 and bars["volume"] == 10
+def test_normalize_headers(spark):
     assert reshape.normalize_headers(spark.createDataFrame([(1,)], "`Adj Close-X` int")).columns == ["adj_close_x"]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwell.functions.cleaning import safe_identifier
+from tickwell.session import scratch_root
 
 
 def pivot_values(
@@ -110,17 +111,37 @@ def bucket(x: Column, min_value: float, max_value: float, num_buckets: int) -> C
 
 
 def top_values(df: DataFrame, column: str, where: Column | None = None, limit: int | None = None) -> DataFrame:
-    """Distinct non-NULL values with their row counts, most frequent first (ties by value)."""
+    """Distinct non-NULL values with their row counts, most frequent first (ties by value).
+
+    With a limit every task passes on only its first values.
+    """
     src = df if where is None else df.where(where)
     counts = src.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
-    ranked = counts.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.col("n").desc(), "value"))
-    )
-    if limit is not None:
-        ranked = ranked.where(F.col("rank") <= limit)
+    order = [F.desc("n"), F.col("value")]
+    if limit is None:
+        ranked = numbered(counts, order, "rank")
+    else:
+        ranked = counts.orderBy(*order).limit(limit).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.select("value", "n", F.col("rank").cast("int"))
 
 
+def numbered(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Rows with their place (from 1) in a total order, without one task sorting them all.
+
+    Ranges of the order are sorted apart; a row's place is its place in its range plus the
+    rows of the ranges before.  The sorted rows are checkpointed, so that both steps see the
+    same ranges.
+    """
+    scratch_root(df.sparkSession)
+    # The id holds a row's range in its upper bits and its place there in the lower 33.
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+    placed = placed.withColumn("_range", F.shiftright("_at", 33)).checkpoint()
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    place = F.col("_at").bitwiseAND((1 << 33) - 1) + F.col("_before") + 1
+    return placed.join(F.broadcast(sizes), "_range").withColumn(name, place).drop("_range", "_at", "_before")
+
+
 def null_profile(df: DataFrame) -> DataFrame:
     """Missing values per column in table order: NULL, or NaN for floating columns."""
     cells = []
@@ -170,21 +191,3 @@ def select_except(df: DataFrame, exclude: Sequence[str], prefix: str = "", suffi
 def normalize_headers(df: DataFrame) -> DataFrame:
     """Column names lower-cased, with spaces and hyphens as underscores."""
     return df.toDF(*[c.lower().replace(" ", "_").replace("-", "_") for c in df.columns])
-
-
-# Provider column names of a daily-bar download and the price-table names they map to.
-PRICE_HEADER_NAMES = {"Date": "date", "Open": "open_price", "High": "high_price", "Low": "low_price",
-                      "Close": "close_price", "Volume": "volume"}
-
-
-def normalize_price_bars(df: DataFrame, symbol: Column | str) -> DataFrame:
-    """A provider's daily-bar frame as price-table columns: two-level headers flattened to
-    their first level, renamed, the symbol added; only the seven price columns kept."""
-    flat = df.toDF(*[c.split(".")[0].split(",")[0].strip("()' ") for c in df.columns])
-    renamed = flat.withColumnsRenamed({k: v for k, v in PRICE_HEADER_NAMES.items() if k in flat.columns})
-    sym = F.lit(symbol) if isinstance(symbol, str) else symbol
-    return renamed.select(
-        sym.alias("symbol"), F.col("date").cast("timestamp_ntz").alias("date"),
-        *[F.col(c).cast("double").alias(c) for c in ("open_price", "high_price", "low_price", "close_price")],
-        F.col("volume").cast("bigint").alias("volume"),
-    )

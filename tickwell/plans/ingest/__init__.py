@@ -218,17 +218,17 @@ def price_feed_lake_load_job(
     return spark.read.schema(schema_ddl("price_bars")).parquet(path)
 
 
-def raw_watermark(spark: SparkSession, raw_path: str | None):
+def raw_watermark(spark: SparkSession, raw_path: str | None, table: str = "price_bars"):
     """Greatest load_timestamp in the raw target; None when absent or empty."""
     if not raw_path:
         return None
-    raw = read_lake(spark, raw_path, schema_ddl("price_bars"))
+    raw = read_lake(spark, raw_path, schema_ddl(table))
     return None if raw is None else raw.agg(F.max("load_timestamp")).first()[0]
 
 
-def append_new_rows(spark: SparkSession, lake: DataFrame, raw_path: str) -> DataFrame:
+def append_new_rows(spark: SparkSession, lake: DataFrame, raw_path: str, table: str = "price_bars") -> DataFrame:
     """Append lake rows stamped after the raw table's newest load; skip when none."""
-    new = incremental.rows_after(lake, raw_watermark(spark, raw_path))
+    new = incremental.rows_after(lake, raw_watermark(spark, raw_path, table))
     if not new.isEmpty():
         new.write.mode("append").parquet(raw_path)
     return new

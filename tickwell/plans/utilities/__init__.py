@@ -3,6 +3,8 @@ null handling, bucketing, URL parts and profiling."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tickwell.operators.dedup import deduplicate
 from tickwell.plans import staging
 from tickwell.session import fresh_path, scratch_root
 from tickwell.sources.fields import PROFILE_FLAGS
-from tickwell.sources.tables import read_table
+from tickwell.sources.tables import matching_tables, read_table
 
 
 def deduplicate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,3 +96,13 @@ def duplicate_rows_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     path = out_dir or fresh_path(scratch_root(spark), "price-bars-distinct")
     bars.distinct().write.mode("errorifexists").parquet(path)
     return reshape.duplicate_rows(bars)
+
+
+REPORT_TABLES = ("*_reports", "*_sheets", "*_flows", "*_statements")
+
+
+def report_union_job(spark: SparkSession, tables_dir: str, patterns: Sequence[str] = REPORT_TABLES) -> DataFrame:
+    """All tables whose name matches a pattern as one, over all their columns; ``table_name``
+    tells where a row comes from.  By default the four report tables."""
+    names = matching_tables(spark, tables_dir, patterns)
+    return reshape.union_relations({n: read_table(spark, tables_dir, n) for n in names}, "table_name")

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tickwell.sources.tables import read_table
 
 
 def publish_layers(spark: SparkSession, root: str, layers: tuple[str, ...] = ("staging", "snapshots", "core", "marts", "checks")) -> list[str]:
@@ -29,15 +32,41 @@ def publish_layers(spark: SparkSession, root: str, layers: tuple[str, ...] = ("s
     return published
 
 
-def create_table_like(spark: SparkSession, new_table: str, like_table: str) -> None:
-    """An empty table with the schema of another."""
-    spark.sql(f"CREATE TABLE {new_table} LIKE {like_table}")
+class OwnTable:
+    """A managed table that this object creates, so that it alone may empty or drop it.
+
+    It has the column names and types of ``source`` and no rows until :meth:`reload`.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, source: DataFrame):
+        if spark.catalog.tableExists(name):
+            raise ValueError(f"table {name} exists already")
+        self.spark, self.name = spark, name
+        source.limit(0).write.saveAsTable(name, format="parquet", mode="errorifexists")
+
+    @property
+    def rows(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
+
+    def empty(self) -> None:
+        """Remove every row and keep the columns."""
+        self.spark.sql(f"TRUNCATE TABLE {self.name}")
 
+    def reload(self, source: DataFrame) -> DataFrame:
+        """Replace all rows with those of ``source``; no earlier row stays."""
+        self.empty()
+        source.select(*self.rows.columns).write.insertInto(self.name)
+        return self.rows
 
-def truncate_table(spark: SparkSession, table: str) -> None:
-    """Remove every row of a managed table, keeping the table."""
-    spark.sql(f"TRUNCATE TABLE {table}")
+    def drop(self) -> None:
+        """Remove the table; an absent one is no error."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
 
-def drop_table_if_exists(spark: SparkSession, table: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+def table_reload_job(spark: SparkSession, tables_dir: str, source: str = "market_caps", target: str | None = None) -> DataFrame:
+    """Create a table like a raw one, load it, and reload it from scratch."""
+    rows = read_table(spark, tables_dir, source)
+    table = OwnTable(spark, target or f"{source}_{uuid.uuid4().hex[:12]}", rows)
+    table.reload(rows)
+    return table.reload(rows)

@@ -71,8 +71,9 @@ def read_delimited_dump(spark: SparkSession, path: str, schema: StructType | str
     )
 
 
-def read_lake(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
-    """A lake dataset, or None when the path does not exist (first load).
+def read_lake(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
+    """A lake dataset, or None when the path does not exist (first load).  Without a schema
+    it has the one it was written with.
 
     Any other failure (a corrupt or unreadable dataset) raises: a job must never mistake
     a broken lake for an empty one and overwrite history.
@@ -82,7 +83,7 @@ def read_lake(spark: SparkSession, path: str, schema: StructType | str) -> DataF
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return None
-    df = spark.read.schema(schema).parquet(path)
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     # Counting reads the footer of every file, so a damaged one surfaces before anything is written.
     df.count()
     return df

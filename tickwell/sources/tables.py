@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import fnmatch
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,14 +84,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_ddl(name)).parquet(table_path(tables_dir, name))
 
 
-class Tables:
-    """Lazy accessor for the raw tables of one folder: ``Tables(spark, d).price_bars``."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.tables_dir = tables_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name not in TABLE_FIELDS:
-            raise AttributeError(name)
-        return read_table(self.spark, self.tables_dir, name)
+def matching_tables(spark: SparkSession, tables_dir: str, patterns: Sequence[str]) -> list[str]:
+    """Names of the tables below ``tables_dir`` that match any of the patterns (``*`` and
+    ``?`` as in file names), in order."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(tables_dir)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = {os.path.splitext(f.getPath().getName())[0] for f in files if f.getPath().getName().endswith(".parquet")}
+    return sorted(n for n in names if any(fnmatch.fnmatchcase(n, p) for p in patterns))

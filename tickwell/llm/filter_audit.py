@@ -32,8 +32,6 @@ MICRO_BATCHES = 4
 BUCKET_TEXTS = 512
 LAST_ID = (1 << 63) - 1
 CLASS = ["part", "mask", "good", "toxic"]
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 COUNTER = "part string, mask int, good boolean, toxic boolean, n long"
 AUDIT = (
     "part string, filter_order string, step int, kept long, removed long, redundant long, "
@@ -102,8 +100,9 @@ def _revised(bucket: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -
 def count_verdicts(spark: SparkSession, path: str, labels: DataFrame, micro_batches: int = MICRO_BATCHES) -> DataFrame:
     """(part, mask, good, toxic, n): documents below ``path`` by language, failed filters and labels.
 
-    Streams all files as they are now, in about ``micro_batches`` batches.  State lies on the
-    disks of the executors and in the shared checkpoint folder, so it may outgrow memory.
+    Streams all files as they are now, in about ``micro_batches`` batches.  The state takes some
+    80 bytes a text in the session's state store, and a copy in the shared checkpoint folder; a
+    session whose executors can't hold it in memory sets the RocksDB store.
     """
     root = fresh_path(scratch_root(spark), "filter-audit")
     stored = spark.read.parquet(path)
@@ -131,13 +130,8 @@ def count_verdicts(spark: SparkSession, path: str, labels: DataFrame, micro_batc
         # A batch that is repeated after a failure replaces its own changes.
         batch.groupBy(*CLASS).agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{root}/changes/batch={number}")
 
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, DISK_STATE)
-    try:
-        query = changes.writeStream.foreachBatch(add).outputMode("update").option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
-        query.awaitTermination()
-    finally:
-        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
+    query = changes.writeStream.foreachBatch(add).outputMode("update").option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
     total = spark.read.schema(COUNTER).parquet(f"{root}/changes").groupBy(*CLASS).agg(F.sum("n").alias("n"))
     return total.where("n <> 0")
 

@@ -18,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -73,7 +74,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = (code * 2 + np.concatenate(joined)).astype(np.int32)
         number = (TaskContext.get().partitionId() << 33) + blocks
         blocks += 1
-        values = [number, all_keys.tobytes(), pa.concat_arrays(words).take(pa.array(first)).to_pylist(), langs.dictionary.to_pylist(), counted.tolist(), lang_of.tobytes(), codes.tobytes()]
+        values = [number, all_keys.tobytes(), pa.concat_arrays(words).take(pa.array(first)).to_pylist(), langs.dictionary.to_pylist(), counted.tolist(), lang_of.tobytes(), zstandard.compress(codes.tobytes(), 1)]
         types = [pa.int64(), pa.binary(), pa.list_(pa.string()), pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], [c.split()[0] for c in RELATION.split(", ")])
 
@@ -99,7 +100,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _read(codes: bytes, keys: bytes) -> Occurrences:
-    codes = np.frombuffer(codes, np.int32)
+    codes = np.frombuffer(zstandard.decompress(codes), np.int32)
     piece = np.concatenate([[0], np.cumsum(codes[:-1] % 2 == 0)])
     return Occurrences(codes >> 1, piece, np.frombuffer(keys, np.uint64)[codes >> 1])
 
@@ -187,7 +188,8 @@ def collocations(documents: DataFrame, least: int = 10, contained_pct: int = 50,
     phrase = Window.partitionBy("key")
     pairs = stored.mapInArrow(_counted(2), "key long, block long, n long")
     pairs = pairs.select("key", "block", F.sum("n").over(phrase).alias("total"), F.min("block").over(phrase).alias("first"))
-    pairs = staging.save(pairs.where(F.col("total") >= least).select("key", "block", "total", (F.col("block") == F.col("first")).alias("spells")))
+    spells = F.col("block") == F.col("first")
+    pairs = pairs.where(F.col("total") >= least).select("key", "block", F.when(spells, F.col("total")).alias("total"), spells.alias("spells"))
     joined = relation.groupBy("block").cogroup(pairs.groupBy("block"))
     found = staging.save(joined.applyInArrow(_extended, "lang string, phrase string, key long, left long, right long, n long"))
 

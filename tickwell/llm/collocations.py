@@ -191,11 +191,13 @@ def collocations(documents: DataFrame, least: int = 10, contained_pct: int = 50,
     spells = F.col("block") == F.col("first")
     pairs = pairs.where(F.col("total") >= least).select("key", "block", F.when(spells, F.col("total")).alias("total"), spells.alias("spells"))
     joined = relation.groupBy("block").cogroup(pairs.groupBy("block"))
-    found = staging.save(joined.applyInArrow(_extended, "lang string, phrase string, key long, left long, right long, n long"))
+    found = joined.applyInArrow(_extended, "lang string, phrase string, key long, left long, right long, n long")
+    # The parts of a pair are words and those of a triple pairs, so one grouping serves both.
+    found = found.groupBy("left", "right").agg(F.sum("n").alias("a"), *[F.max(c).alias(c) for c in ("key", "lang", "phrase")])
+    found = staging.save(found.where(F.col("a") >= least))
 
-    pairs = found.where("phrase is not null").withColumnRenamed("n", "a")
-    triples = found.where("phrase is null").groupBy("left", "right").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
-    triples = staging.save(triples)
+    pairs = found.where("phrase is not null")
+    triples = found.where("phrase is null").select("left", "right", "a")
     holding = triples.select("left", "a").union(triples.select("right", "a")).toDF("key", "longer").groupBy("key").agg(F.max("longer").alias("longer"))
 
     def total(name: str, key: str) -> DataFrame:

@@ -182,6 +182,8 @@ def collocations(documents: DataFrame, least: int = 10, contained_pct: int = 50,
     texts = documents.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
     relation = staging.save(texts.mapInArrow(_occurrences, RELATION))
     stored = relation.select("block", "codes", "keys")
+    of_lang = F.explode(F.arrays_zip("langs", "lang_words")).alias("x")
+    sizes = staging.save(relation.select(of_lang).groupBy(F.col("x.langs").alias("lang")).agg(F.sum("x.lang_words").alias("n")))
 
     words = stored.mapInArrow(_counted(1), "key long, block long, n long").groupBy("key").agg(F.sum("n").alias("total"))
     words = staging.save(words.where(F.col("total") >= least))
@@ -195,6 +197,7 @@ def collocations(documents: DataFrame, least: int = 10, contained_pct: int = 50,
     # The parts of a pair are words and those of a triple pairs, so one grouping serves both.
     found = found.groupBy("left", "right").agg(F.sum("n").alias("a"), *[F.max(c).alias(c) for c in ("key", "lang", "phrase")])
     found = staging.save(found.where(F.col("a") >= least))
+    staging.drop(relation)
 
     pairs = found.where("phrase is not null")
     triples = found.where("phrase is null").select("left", "right", "a")
@@ -217,7 +220,6 @@ def collocations(documents: DataFrame, least: int = 10, contained_pct: int = 50,
         "lang", F.concat_ws(" ", "first_phrase", F.substring_index("last_phrase", " ", -1)).alias("phrase"), "a", "cut.l", "cut.r", "cut.score"
     )
 
-    sizes = relation.select(F.explode(F.arrays_zip("langs", "lang_words")).alias("x")).groupBy(F.col("x.langs").alias("lang")).agg(F.sum("x.lang_words").alias("n"))
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = alone.union(threes).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     return ranked.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

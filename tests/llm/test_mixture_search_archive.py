@@ -41,6 +41,16 @@ def test_mixed_documents_hold_the_words_taken(documents):
     assert dict(words.values.tolist()) == dict(taken.values.tolist())
 
 
+def test_small_sources_of_short_documents_reach_their_target(spark):
+    rows = [(i, "w " * 10, "small") for i in range(20)] + [(100 + i, "w " * 5, "tiny") for i in range(30)]
+    rows += [(1000 + i, "w " * 200, "big") for i in range(400)]
+    mixed = mixture.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    assert (mixed.taken <= 3 * mixed["size"]).all()
+    by_source = mixed.groupby("source").agg(taken=("taken", "sum"), target=("target", "first"))
+    assert by_source.target.loc[["small", "tiny"]].tolist() == [600, 450]
+    assert (by_source.taken / by_source.target).between(0.9, 1.05).all()
+
+
 def test_mix_of_nothing(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixture.mix(empty).count() == 0

@@ -91,7 +91,8 @@ def source_targets(sources: DataFrame) -> DataFrame:
 def _quotas(votes: str, key: str, kept: list[str]):
     def allot(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(key, na_position="last", ignore_index=True)
-        most = rows["size"].to_numpy() * MOST_REPEATS // BLOCK_WORDS
+        # Rounded up: the last block is cut where the shard's repeats end.
+        most = -(-rows["size"].to_numpy() * MOST_REPEATS // BLOCK_WORDS)
         return rows.assign(blocks=apportion(rows[votes].to_numpy(), int(rows["seats"].iloc[0]), most))[[*kept, "blocks"]]
 
     return allot
@@ -125,7 +126,7 @@ def mix(documents: DataFrame, seed: int = 0) -> DataFrame:
     )
     order = Window.partitionBy("source", "_shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id")
     placed = sized.withColumn("_start", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
-    wanted = F.col("blocks") * BLOCK_WORDS
+    wanted = F.least(F.col("blocks") * BLOCK_WORDS, F.col("_shard_size") * MOST_REPEATS)
     copies = F.when(F.col("_shard_size") > 0, F.floor(wanted / F.col("_shard_size"))).otherwise(0)
     same = F.col("s.source").eqNullSafe(F.col("t.source")) & (F.col("s._shard") == F.col("t._shard"))
     return (

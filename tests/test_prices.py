@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from tickwell.operators import price_series
 from tickwell.plans import prices, warehouse
 from tickwell.plans.prices import reference_sql as ref
 from tests.support import assert_same_rows
@@ -14,6 +15,11 @@ CASES = [
     ("adjusted_price_history", prices.adjusted_price_history_job, ref.ADJUSTED_PRICE_HISTORY_SQL),
     ("trailing_valuation", prices.trailing_valuation_job, ref.TRAILING_VALUATION_SQL),
     ("price_gaps", prices.price_gaps_job, ref.PRICE_GAPS_SQL),
+    ("market_index", prices.market_index_job, ref.MARKET_INDEX_SQL),
+    ("period_bars", prices.period_bars_job, ref.PERIOD_BARS_SQL),
+    ("signal_backtest", prices.signal_backtest_job, ref.SIGNAL_BACKTEST_SQL),
+    ("free_cash_flow", prices.free_cash_flow_job, ref.FREE_CASH_FLOW_SQL),
+    ("fundamentals_panel", prices.fundamentals_panel_job, ref.FUNDAMENTALS_PANEL_SQL),
 ]
 
 
@@ -125,3 +131,29 @@ def test_two_spellings_of_a_symbol_share_one_line_of_versions(spark, scratch):
     assert len(facts) == 4
     sector = {v.company_key: v.sector for v in versions}
     assert [sector[f.company_key] for f in sorted(facts, key=lambda f: f.date_key)] == ["Tech", "Tech", "Energy", "Retail"]
+
+
+def test_index_weighs_returns_by_the_cap_before_the_day(spark, scratch):
+    load = "2020-02-01 18:00:00"
+    closes = {"AAA": (10.0, 11.0, 11.0), "BBB": (10.0, 9.0, 18.0), "CCC": (1.0, 5.0, 5.0)}
+    days = ("2020-01-02", "2020-01-03", "2020-01-06")
+    caps = [("AAA", "2020-01-02", 300), ("BBB", "2020-01-01", 100), ("BBB", "2020-01-03", 300), ("CCC", "2020-01-06", 900)]
+    folder = write_tables(spark, scratch, {
+        "price_bars": [_bar(s, d, c, load) for s, prices_ in closes.items() for d, c in zip(days, prices_)],
+        "market_caps": [{"symbol": s, "date": dt.date.fromisoformat(d), "market_cap": c, "load_timestamp": ts(load)} for s, d, c in caps],
+    })
+    got = [tuple(r)[1:] for r in prices.market_index_job(spark, folder).orderBy("date").collect()]
+    # 300 at +10 % and 100 at -10 %, then 300 at 0 % and 300 at +100 %.
+    assert got == [pytest.approx((5.0, 105.0, 2, 400.0)), pytest.approx((50.0, 157.5, 2, 600.0))]
+
+
+def test_trades_buy_once_and_sell_at_the_next_downward_signal(spark):
+    flags = "du-uu-d-"          # down, up and rows without signal
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(len(flags))]
+    signals = spark.createDataFrame([(f"p{i}", "AAA", d, f == "u", f == "d") for i, (d, f) in enumerate(zip(days, flags))],
+                                    "stock_price_id string, symbol string, date date, macd_cross_up boolean, macd_cross_down boolean")
+    adjusted = spark.createDataFrame([(f"p{i}", 10.0 + i) for i in range(len(flags))], "stock_price_id string, close_price double")
+    (trade,) = price_series.signal_trades(signals, adjusted).collect()
+    assert tuple(trade) == ("p1", "AAA", days[1], 11.0, days[6], 16.0, 5, pytest.approx((16 / 11 - 1) * 100))
+    (open_,) = price_series.signal_trades(signals.where("stock_price_id < 'p6'"), adjusted).collect()
+    assert tuple(open_)[4:] == (None, None, None, None)

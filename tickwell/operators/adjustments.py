@@ -6,6 +6,8 @@ consecutive loads of a symbol share tell the adjustment between them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,10 +73,11 @@ def adjustment_levels(events: DataFrame) -> DataFrame:
     )
 
 
-def adjusted_prices(staged_bars: DataFrame, events: DataFrame) -> DataFrame:
-    """Staged bars with their prices (as doubles) on the level of the symbol's last load."""
+def adjusted_prices(staged_bars: DataFrame, events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Staged bars with their prices (as doubles) on the level of the symbol's last load, and
+    the columns in ``keep`` as staged."""
     levels = adjustment_levels(events)
     found = point_in_time_join(staged_bars, levels, "symbol", F.col("source_load_timestamp"), ["adjustment_factor"])
     factor = F.coalesce("adjustment_factor", F.lit(1.0))
     prices = [(F.col(c).cast("double") * factor).alias(c) for c in ("open_price", "high_price", "low_price", "close_price")]
-    return found.select("stock_price_id", "symbol", "date", *prices, factor.alias("adjustment_factor"))
+    return found.select("stock_price_id", "symbol", "date", *prices, factor.alias("adjustment_factor"), *keep)

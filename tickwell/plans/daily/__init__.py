@@ -117,9 +117,7 @@ def load_landed_days(
     classified = payloads.triage_status(payloads.with_variant(landed.withColumn("run_date", day))).checkpoint(eager=True)
     ingest.quarantine(classified, f"{batch}/rejected")
     stamps = classified.groupBy("run_date").agg(F.max("fetched_at").alias("load_timestamp"))
-    plan = ingest.daily_refresh_plan(classified).select("run_date", "report_endpoint")
-    planned = classified.where("status = 'ok'").join(plan, "run_date")
-    planned = planned.where("endpoint = 'profile' or endpoint = report_endpoint")
+    planned = classified.where((F.col("status") == "ok") & F.col("endpoint").isin(ingest.planned_report("run_date"), F.lit("profile")))
 
     added = []
     for endpoint, table in RAW_TABLE.items():
@@ -170,3 +168,36 @@ def daily_run_replay_job(spark: SparkSession, tables_dir: str, state_dir: str |
     """Catch up the daily cycle over all landed days not yet run; by default from empty lakes."""
     state_dir = state_dir or fresh_path(scratch_root(spark), "daily-cycle")
     return load_landed_days(spark, read_table(spark, tables_dir, "feed_payloads"), state_dir)
+
+
+def missed_reports(accepted: DataFrame) -> DataFrame:
+    """Reports in accepted responses that the daily runs lost, each with the fetch to load it from.
+
+    A report is lost if its feed was never planned on a day that fetched it, if it came after a
+    later one of its symbol, or if its newest values differ from those loaded.
+    """
+    accepted = accepted.withColumn("run_date", F.to_date("fetched_at"))
+    planned = accepted.where(F.col("endpoint") == ingest.planned_report("run_date"))
+    lost = []
+    for endpoint in REPORT_ENDPOINTS:
+        records = payloads.decode_reports(accepted, endpoint).where("fiscal_date_ending is not null")
+        values = F.struct(*[c for c in records.columns if c not in (*ingest.REPORT_KEY, "fetch_id", "fetched_at")])
+        newest = records.groupBy(*ingest.REPORT_KEY).agg(
+            F.max_by(F.struct("fetch_id", values.alias("values")), F.struct("fetched_at", "fetch_id")).alias("newest"),
+            F.max(ingest.planned_report(F.to_date("fetched_at")) == endpoint).alias("on_plan"),
+        )
+        loaded = new_reports(planned, endpoint, None).select(*ingest.REPORT_KEY, F.col("fetch_id").alias("loaded_fetch_id"), values.alias("loaded"))
+        reason = (
+            F.when(F.col("loaded_fetch_id").isNull(), F.when(F.col("on_plan"), "behind_watermark").otherwise("not_planned"))
+            .when(~F.col("loaded").eqNullSafe(F.col("newest.values")), "restated")
+        )
+        both = newest.join(loaded, ingest.REPORT_KEY, "left").withColumn("reason", reason).where("reason is not null")
+        lost.append(both.select(F.lit(endpoint).alias("endpoint"), *ingest.REPORT_KEY, "reason", "newest.fetch_id", "loaded_fetch_id"))
+    return reduce(DataFrame.unionByName, lost)
+
+
+def missed_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed reports that a replay of the daily cycle would not hold in their newest form."""
+    scratch_root(spark)
+    classified = ingest.triaged(spark, tables_dir).checkpoint(eager=True)
+    return missed_reports(classified.where("status = 'ok'"))

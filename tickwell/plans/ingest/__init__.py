@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwell.functions.calendar import timestamp_literal
@@ -323,13 +323,18 @@ REPORT_ROTATION = ["earnings", "income_statement", "balance_sheet", "cash_flow"]
 DAILY_ENDPOINTS = ["prices", "market_cap", "profile"]
 
 
+def planned_report(run_date: str | Column) -> Column:
+    """The report feed that a run of that day fetches."""
+    rotation = F.array(*[F.lit(e) for e in REPORT_ROTATION])
+    return F.element_at(rotation, (F.dayofyear(run_date) % len(REPORT_ROTATION) + 1).cast("int"))
+
+
 def daily_refresh_plan(fetches: DataFrame) -> DataFrame:
     """Which report feed each run date fetches; prices, caps and profiles every day."""
     days = fetches.select(F.to_date("fetched_at").alias("run_date")).where("run_date IS NOT NULL").distinct()
-    rotation = F.array(*[F.lit(e) for e in REPORT_ROTATION])
     return days.select(
         "run_date",
-        F.element_at(rotation, (F.dayofyear("run_date") % 4 + 1).cast("int")).alias("report_endpoint"),
+        planned_report("run_date").alias("report_endpoint"),
         F.array(*[F.lit(e) for e in DAILY_ENDPOINTS]).alias("daily_endpoints"),
     )
 

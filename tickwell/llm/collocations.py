@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from tickwell.llm import hashing
 from tickwell.llm.common import Staging
 
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_300_000
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 NO_LANGUAGE = "und"
 SCALE = 1_000_000
-RELATION = "block long, keys binary, words array<string>, langs array<string>, lang_words array<long>, lang_of binary, codes binary"
+RELATION = "block long, keys binary, words binary, langs array<string>, lang_words array<long>, lang_of binary, codes binary"
 
 
 class Occurrences(NamedTuple):
@@ -74,8 +74,10 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = (code * 2 + np.concatenate(joined)).astype(np.int32)
         number = (TaskContext.get().partitionId() << 33) + blocks
         blocks += 1
-        values = [number, all_keys.tobytes(), pa.concat_arrays(words).take(pa.array(first)).to_pylist(), langs.dictionary.to_pylist(), counted.tolist(), lang_of.tobytes(), zstandard.compress(codes.tobytes(), 1)]
-        types = [pa.int64(), pa.binary(), pa.list_(pa.string()), pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
+        # Words hold no space, so one parts them.
+        spelled = " ".join(pa.concat_arrays(words).take(pa.array(first)).to_pylist()).encode()
+        values = [number, all_keys.tobytes(), zstandard.compress(spelled, 1), langs.dictionary.to_pylist(), counted.tolist(), lang_of.tobytes(), zstandard.compress(codes.tobytes(), 1)]
+        types = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], [c.split()[0] for c in RELATION.split(", ")])
 
     for batch in batches:
@@ -153,7 +155,7 @@ def _extended(relation: pa.Table, pairs: pa.Table) -> pa.Table:
     mine = pairs.filter(pairs.column("spells"))
     distinct, at = np.unique(found, return_index=True)
     at = start[at[np.searchsorted(distinct, mine.column("key").to_numpy().view(np.uint64))]]
-    spelled, langs = pa.array(row["words"].values), pa.array(row["langs"].values)
+    spelled, langs = pa.array(zstandard.decompress(row["words"].as_py()).decode().split(" ")), pa.array(row["langs"].values)
     one, two = (spelled.take(pa.array(words.code[p])) for p in (at, at + 1))
     lang = langs.take(pa.array(np.frombuffer(row["lang_of"].as_py(), np.int32)[words.code[at]]))
     pairs_ = [lang, pc.binary_join_element_wise(one, two, " "), mine.column("key").combine_chunks(), _signed(words.key[at]), _signed(words.key[at + 1]), mine.column("total").combine_chunks()]

@@ -67,8 +67,13 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, joined, distinct, words, langs = zip(*held)
         held.clear()
         all_keys, first = np.unique(np.concatenate(distinct), return_index=True)
-        keys, langs = np.concatenate(keys), pa.concat_arrays(langs).take(pa.array(first)).dictionary_encode()
-        code = np.searchsorted(all_keys, keys)
+        code = np.searchsorted(all_keys, np.concatenate(keys))
+        # Frequent words get small numbers, whose upper bytes are zero and compress well.
+        common = np.argsort(-np.bincount(code), kind="stable")
+        place = np.empty(len(common), np.int32)
+        place[common] = np.arange(len(common))
+        code, all_keys, first = place[code], all_keys[common], first[common]
+        langs = pa.concat_arrays(langs).take(pa.array(first)).dictionary_encode()
         lang_of = langs.indices.to_numpy().astype(np.int32)
         counted = np.bincount(lang_of[code], minlength=len(langs.dictionary))
         codes = (code * 2 + np.concatenate(joined)).astype(np.int32)
@@ -76,7 +81,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks += 1
         # Words hold no space, so one parts them.
         spelled = " ".join(pa.concat_arrays(words).take(pa.array(first)).to_pylist()).encode()
-        values = [number, all_keys.tobytes(), zstandard.compress(spelled, 1), langs.dictionary.to_pylist(), counted.tolist(), lang_of.tobytes(), zstandard.compress(codes.tobytes(), 1)]
+        values = [number, all_keys.tobytes(), zstandard.compress(spelled, 1), langs.dictionary.to_pylist(), counted.tolist(), lang_of.tobytes(), zstandard.compress(codes.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)]
         types = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], [c.split()[0] for c in RELATION.split(", ")])
 
@@ -102,7 +107,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _read(codes: bytes, keys: bytes) -> Occurrences:
-    codes = np.frombuffer(zstandard.decompress(codes), np.int32)
+    codes = np.frombuffer(zstandard.decompress(codes), np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
     piece = np.concatenate([[0], np.cumsum(codes[:-1] % 2 == 0)])
     return Occurrences(codes >> 1, piece, np.frombuffer(keys, np.uint64)[codes >> 1])
 

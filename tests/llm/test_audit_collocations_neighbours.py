@@ -82,7 +82,7 @@ def _collocations(docs, least, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("block_words", [150, 1_300_000])
+@pytest.mark.parametrize("block_words", [150, 1_000_000])
 def test_collocations_equal_a_count_of_all_phrases(spark, monkeypatch, block_words):
     monkeypatch.setattr(collocations, "BLOCK_WORDS", block_words)
     rng = np.random.default_rng(4)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tickwell.llm import hashing
 from tickwell.llm.common import Staging
 
-BLOCK_WORDS = 1_300_000
+BLOCK_WORDS = 1_000_000
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 NO_LANGUAGE = "und"
 SCALE = 1_000_000
@@ -83,7 +83,10 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelled = " ".join(pa.concat_arrays(words).take(pa.array(first)).to_pylist()).encode()
         values = [number, all_keys.tobytes(), zstandard.compress(spelled, 1), langs.dictionary.to_pylist(), counted.tolist(), lang_of.tobytes(), zstandard.compress(codes.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)]
         types = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
-        return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], [c.split()[0] for c in RELATION.split(", ")])
+        stored = pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], [c.split()[0] for c in RELATION.split(", ")])
+        del keys, joined, distinct, words, langs, code, codes
+        pa.default_memory_pool().release_unused()
+        return stored
 
     for batch in batches:
         lang = batch.column("lang").dictionary_encode()

@@ -33,6 +33,12 @@ class Staging:
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def unused_name(df: DataFrame) -> str:
+    """A column name that the table doesn't have yet."""
+    taken = {c.lower() for c in df.columns}
+    return next(name for name in (f"added_{i}" for i in range(len(taken) + 1)) if name not in taken)
+
+
 def connected_groups(staging: Staging, links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links (a, b)``: the smallest node reachable.
 

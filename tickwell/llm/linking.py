@@ -8,7 +8,7 @@ asks those, one at a time; a common summary of the members answers for all of th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any, Protocol
 
 import numpy as np
@@ -21,6 +21,7 @@ from tickwell.llm.common import Staging, connected_groups
 GROUP_MEMBERS = 64
 LANE_QUERIES = 64
 FIRST_KEYS = 8
+MOST_PARTS = 64
 
 
 class Matcher(Protocol):
@@ -28,8 +29,8 @@ class Matcher(Protocol):
 
     def summary(self, members: list[Any]) -> Any: ...
 
-    def matches(self, query: Any, summary: Any) -> np.ndarray:
-        """Positions of the members that match the query."""
+    def matches(self, query: Any, summary: Any, wanted: Callable[[int], bool]) -> Iterable[int]:
+        """Positions of the members that match the query; those not ``wanted`` by then may be left out."""
 
 
 def _compare(texts: DataFrame, members: DataFrame, queries: DataFrame, matcher: Matcher) -> DataFrame:
@@ -52,8 +53,12 @@ def _compare(texts: DataFrame, members: DataFrame, queries: DataFrame, matcher:
                     held.append((node, component, item))
                     continue
                 summary = matcher.summary([x for *_, x in held]) if summary is None else summary
-                found = {held[i][1]: held[i][0] for i in matcher.matches(item, summary)}
-                links += [(node, other) for of, other in found.items() if of != component]
+                linked = {component}
+                for i in matcher.matches(item, summary, lambda i: held[i][1] not in linked):
+                    other, of, _ = held[i]
+                    if of not in linked:
+                        linked.add(of)
+                        links.append((node, other))
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     lanes = queries.groupBy("group").agg(F.ceil(F.count("*") / LANE_QUERIES).cast("int").alias("lanes"))
@@ -85,14 +90,44 @@ def _similar_groups(keys: DataFrame) -> DataFrame:
     return ordered.withColumn("common", F.xxhash64("common")).mapInArrow(number, "id long, component long, group long")
 
 
+def _shared_keys(keys: DataFrame) -> DataFrame:
+    """(part, key, id) of the keys that several texts have.
+
+    Most keys belong to one text.  Each row is shuffled once, as two numbers (the part takes the
+    place of the key's lowest bits), and leaves unless a neighbour in the order of keys has the same.
+    """
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, shared = (np.empty(0, np.int64), np.empty(0, np.int64)), False  # the last row, and whether one before had its key
+        for batch in batches:
+            key, node = (np.r_[last, batch.column(c).to_numpy()] for last, c in zip(held, ("key", "id")))
+            if not len(key):
+                continue
+            new = np.r_[True, (key[1:] != key[:-1]) | (node[1:] != node[:-1])]
+            key, node = key[new], node[new]
+            same = key[1:] == key[:-1]
+            before = np.r_[shared, same]
+            out = (before | np.r_[same, False])[:-1]
+            held, shared = (key[-1:], node[-1:]), bool(before[-1])
+            yield pa.RecordBatch.from_arrays([pa.array(key[:-1][out]), pa.array(node[:-1][out])], ["key", "id"])
+        if shared:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in held], ["key", "id"])
+
+    low = F.lit(MOST_PARTS - 1).cast("long")
+    narrow = keys.select(F.col("key").bitwiseAND(F.bitwise_not(low)).bitwiseOR(F.col("part").cast("long")).alias("key"), "id")
+    found = narrow.repartition("key").sortWithinPartitions("key", "id").mapInArrow(repeated, "key long, id long")
+    return found.select(F.col("key").bitwiseAND(low).cast("int").alias("part"), "key", "id")
+
+
 def connect_similar(staging: Staging, keys: DataFrame, texts: Callable[[DataFrame], DataFrame], matcher: Matcher) -> DataFrame:
     """(node, component) of all texts that match another one.
 
-    ``keys`` is (id, part, key): two texts are compared if they have a key of the same part in
-    common.  ``texts`` gives the (id, text) rows of a table of ids.
+    ``keys`` is (id, part, key): two texts are compared if they have a key of the same part (of
+    ``MOST_PARTS`` at most) in common.  ``texts`` gives the (id, text) rows of a table of ids.
     """
-    shared = keys.groupBy("part", "key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    keys = staging.save(keys.join(shared, ["part", "key"]))
+    found = staging.save(_shared_keys(keys))
+    keys = staging.save(found.join(found.groupBy("part", "key").agg(F.min("id").alias("hub"), F.count("*").alias("n")), ["part", "key"]))
+    staging.drop(found)
     texts = staging.save(texts(keys.select("id").distinct()).select("id", "text"))
     near_hub = keys.where((F.col("part") < FIRST_KEYS) & (F.col("id") != F.col("hub")))
     near_hub = near_hub.select(F.col("hub").alias("group"), "id", F.col("id").alias("component")).distinct()

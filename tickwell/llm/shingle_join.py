@@ -7,7 +7,7 @@ opens a group only if enough of its shingles are in that union.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +60,7 @@ class JaccardMatcher:
         matrix[place, np.repeat(np.arange(len(members)), sizes)] = True
         return union, matrix, sizes
 
-    def matches(self, query: np.ndarray, summary: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    def matches(self, query: np.ndarray, summary: tuple[np.ndarray, np.ndarray, np.ndarray], wanted: Callable[[int], bool]) -> np.ndarray:
         union, matrix, sizes = summary
         if not len(query) or not len(union):
             return np.empty(0, np.int64)

@@ -1,11 +1,12 @@
 """Deduplication against brute force on small invented texts, with null, empty, repeated and very long rows."""
 
 import re
+import time
 
 import numpy as np
 import pytest
 
-from tickwell.llm import embedding_dedup, line_dedup, phrase_dedup, shingle_join, substring_dedup
+from tickwell.llm import common, embedding_dedup, line_dedup, phrase_dedup, shingle_join, substring_dedup
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 
@@ -112,6 +113,19 @@ def test_changed_lines_are_found_like_by_brute_force(spark, n_words):
     assert removed <= later and len(removed) >= 0.9 * len(later) > 100
 
 
+def test_written_tables_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {str(files.apply(i)) for i in range(files.size()) if str(files.apply(i)).endswith(".data")}
+
+    before = shuffled()
+    saved = common.Staging(spark, "own").save(spark.range(1000).repartition(4, "id"))
+    until = time.time() + 20
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before and saved.count() == 1000
+
+
 def test_edit_distance():
     assert [line_dedup.edit_distance(*x) for x in (("", "abc"), ("kitten", "sitting"), ("same", "same"), ("ab", "ba"))] == [3, 3, 0, 2]
 

@@ -1,12 +1,14 @@
 """Deduplication against brute force on small invented texts, with null, empty, repeated and very long rows."""
 
+import os
 import re
 import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tickwell.llm import common, embedding_dedup, line_dedup, phrase_dedup, shingle_join, substring_dedup
+from tickwell.llm import common, embedding_dedup, line_dedup, linking, phrase_dedup, shingle_join, substring_dedup
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 
@@ -126,6 +128,15 @@ def test_written_tables_leave_no_shuffle_files(spark):
     assert not shuffled() - before and saved.count() == 1000
 
 
+def test_linking_keeps_only_its_result(spark):
+    staging = common.Staging(spark, "own")
+    documents = spark.createDataFrame([(i, f"one line with quite some words and a number {i}") for i in range(9)], "id long, text string")
+    keys = [documents.select("id", F.lit(part).alias("part"), F.lit(64).cast("long").alias("key")) for part in (0, 1)]
+    groups = linking.connect_similar(staging, keys, lambda ids: documents.join(ids, "id"), line_dedup.EditMatcher())
+    assert {(r.node, r.component) for r in groups.collect()} == {(i, 0) for i in range(9)}
+    assert len(os.listdir(staging.root)) <= 4
+
+
 def test_edit_distance():
     assert [line_dedup.edit_distance(*x) for x in (("", "abc"), ("kitten", "sitting"), ("same", "same"), ("ab", "ba"))] == [3, 3, 0, 2]
 

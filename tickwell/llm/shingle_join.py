@@ -111,7 +111,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     sets = staging.save(signed.where("n_shingles > 0").groupBy(*alike, "keys").agg(F.min("doc_id").alias("id")))
     keys = sets.select("id", F.posexplode("keys").alias("part", "key"))
     texts = documents.select(F.col("doc_id").alias("id"), "text")
-    groups = connect_similar(staging, keys, lambda ids: texts.join(ids, "id"), JaccardMatcher(size, percent))
+    groups = connect_similar(staging, [keys], lambda ids: texts.join(ids, "id"), JaccardMatcher(size, percent))
     of_set = sets.join(groups, sets.id == groups.node, "left").select(*alike, F.coalesce("component", "id").alias("component_id"))
     found = signed.join(of_set, alike, "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwell.operators import forecast as fc
-from tickwell.plans.research import features, shared_features
+from tickwell.plans.research import features
 from tickwell.session import fresh_path, scratch_root
 
 
@@ -34,26 +34,20 @@ def next_close_forecast(spark: SparkSession, tables_dir: str, model_dir: str | N
     """Predict next-day close for every test sample with the last-close baseline and a
     pooled ridge regression fitted on train and validation windows only (features scaled
     on train rows).  The fitted model is saved under ``model_dir``."""
-    feats = shared_features(spark, tables_dir)
-    splits = fc.split_labels(feats)
-    scaled = fc.minmax_scale(feats, "train", splits).join(
-        splits.select("stock_price_id", "split"), "stock_price_id", "left"
-    )
-    # Split and bounds ride along the narrow scaled rows; the wide windows are built once
-    # and written once, then read by the fit and by the prediction.
-    samples = fc.as_vectors(
-        fc.sliding_windows(scaled, extra=["split", "close_lo", "close_hi"])
-    ).drop("window").checkpoint(eager=True)
+    scratch_root(spark)
+    labelled = fc.split_labels(features(spark, tables_dir), every_row=True)
+    # Only the narrow scaled rows are stored.  A window is fifty times as wide, so the fit and
+    # the prediction each build theirs while they read.
+    scaled = fc.minmax_scale(labelled, "train", extra=["split", "close_price"]).checkpoint(eager=True)
+    samples = fc.as_vectors(fc.sliding_windows(scaled, extra=["split", "close_lo", "close_hi", "close_price"])).drop("window")
     train = samples.where(F.col("split").isin("train", "validation") & F.col("label").isNotNull())
     model = fc.fit_pooled_regression(train.select("x", "label"))
     model.write().save(f"{model_dir or fresh_path(scratch_root(spark), 'models')}/pooled_ridge")
-    test = samples.where(F.col("split") == "test")
-    actual = feats.select("stock_price_id", F.col("close_price").alias("actual_close"))
-    fitted = model.transform(test).join(actual, "stock_price_id").select(
-        "stock_price_id", "symbol", "date", F.lit("pooled_ridge").alias("model"), "actual_close",
+    fitted = model.transform(samples.where(F.col("split") == "test")).select(
+        "stock_price_id", "symbol", "date", F.lit("pooled_ridge").alias("model"), F.col("close_price").alias("actual_close"),
         (F.col("close_lo") + F.col("prediction") * (F.col("close_hi") - F.col("close_lo"))).alias("predicted_close"),
     )
-    baseline = fc.last_close_predictions(feats, test.select("stock_price_id"))
+    baseline = fc.last_close_predictions(scaled)
     return baseline.unionByName(fitted)
 
 

@@ -4,7 +4,9 @@ against values worked out by hand."""
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from tickwell.operators import statistics
 from tickwell.operators.returns import daily_closes
 from tickwell.plans import marts
 
@@ -91,3 +93,15 @@ def test_earnings_drift_by_surprise_bucket(spark):
     assert miss["mean_return_1d"] == pytest.approx(1 / 12) and miss["mean_return_5d"] is None
     unknown = got["unknown"]
     assert (unknown["events"], unknown["events_1d"], unknown["mean_return_1d"]) == (1, 0, None)
+
+
+def test_some_hundred_series_are_correlated_in_one_block(spark):
+    day = F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 3).cast("int"))
+    panel = spark.range(900).select((F.col("id") / 3).cast("int").cast("string").alias("symbol"), day.alias("date"), F.rand(1).alias("return_pct"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = [f(panel).groupBy(F.spark_partition_id()).count().collect() for f in (statistics.pair_correlation, lambda p: statistics.pair_correlation(p, 100))]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(tasks[0]) == 1 < len(tasks[1])
+    assert [sum(n for _, n in x) for x in tasks] == [300 * 301 // 2] * 2

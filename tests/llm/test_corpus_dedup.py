@@ -175,3 +175,24 @@ def test_repeated_rows_count_as_one_document(spark, texts):
     assert [r.n_removed for r in substring_dedup.without_repeats(table).collect()] == [0, 0, 0]
     assert [r.n_removed for r in phrase_dedup.without_passages(table).collect()] == [0, 0, 0]
     assert shingle_join.similar_documents(table).count() == 3
+
+
+def test_texts_with_only_common_phrases_do_not_ask_each_other(spark, monkeypatch):
+    rng, frame = np.random.default_rng(5), [f"frame{i}" for i in range(90)]
+    out = {}
+    for i in range(600):
+        words = list(frame)
+        for at in (10, 30, 50, 70):
+            words[at] = f"own{i}at{at}"
+        out[i] = " ".join(words)
+    for i in range(600, 620):  # like an earlier one but for its last words
+        out[i] = out[int(rng.integers(0, 600))] + f" end{i}"
+    asked, compare = [], linking._compare
+    monkeypatch.setattr(linking, "_compare", lambda texts, members, queries, matcher: asked.append(queries.count()) or compare(texts, members, queries, matcher))
+    got = shingle_join.similar_documents(spark.createDataFrame(list(out.items()), "doc_id long, text string"), 4, 85).collect()
+    sets = {i: {tuple(w[k : k + 4]) for k in range(len(w) - 3)} for i, w in ((i, t.split()) for i, t in out.items())}
+    want = {i: i for i in out}
+    for b in range(600, 620):
+        want[b] = next(a for a in range(600) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]))
+    assert {r.doc_id: r.component_id for r in got} == want
+    assert asked[1] < len(out)

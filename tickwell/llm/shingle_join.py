@@ -2,16 +2,18 @@
 
 Equal shingle sets are one set.  Sets that share the smallest values of a few hash functions are
 compared; similar sets form groups, a group keeps the union of its members' shingles, and a set
-opens a group only if enough of its shingles are in that union.
+opens a group only if enough of its shingles are in that union.  Sets that have only common
+phrases in common never ask each other: similar sets must share one of their rarest shingles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwell.llm.common import Staging
@@ -97,6 +99,34 @@ def _signatures(documents: DataFrame, size: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, low long, high long, keys array<long>")
 
 
+def _rarest_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(id, part, key, leads): the rarest shingles of each text, as many as a similar one can't all lack.
+
+    Of two similar sets, the larger lacks at most 100 - ``percent`` % of its own shingles in the
+    smaller.  The smaller, as the other is no smaller, lacks fewer; its shingles up to there lead.
+    With all shingles in one order, both sets then share one within these bounds.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column("text")):
+                hashes, first = shingles(block, size)
+                count = np.diff(first)
+                ids = batch.column("id").to_numpy()[block.first : block.first + len(count)]
+                columns = [np.repeat(ids, count), hashes.view(np.int64), np.repeat(count, count)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["id", "key", "n"])
+
+    every = texts.select("id", "text").mapInArrow(split, "id long, key long, n long")
+    # A shingle of one text alone comes first in the order; it takes a place but finds nobody.
+    shared = every.join(every.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1"), "key")
+    own = Window.partitionBy("id")
+    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("texts", "key"))
+    least = F.expr(f"({percent} * n + 99) div 100")
+    least_of_smaller = F.expr(f"({2 * percent} * n + {99 + percent}) div {100 + percent}")
+    placed = shared.select("id", F.lit(0).alias("part"), "key", "n", place.alias("place")).where(F.col("place") <= F.col("n") - least + 1)
+    return placed.select("id", "part", "key", (F.col("place") <= F.col("n") - least_of_smaller + 1).alias("leads"))
+
+
 def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of (doc_id, text).
 
@@ -111,7 +141,8 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     sets = staging.save(signed.where("n_shingles > 0").groupBy(*alike, "keys").agg(F.min("doc_id").alias("id")))
     keys = sets.select("id", F.posexplode("keys").alias("part", "key"))
     texts = documents.select(F.col("doc_id").alias("id"), "text")
-    groups = connect_similar(staging, [keys], lambda ids: texts.join(ids, "id"), JaccardMatcher(size, percent))
+    rarest = partial(_rarest_shingles, size=size, percent=percent)
+    groups = connect_similar(staging, [keys], lambda ids: texts.join(ids, "id"), JaccardMatcher(size, percent), rarest)
     of_set = sets.join(groups, sets.id == groups.node, "left").select(*alike, F.coalesce("component", "id").alias("component_id"))
     found = signed.join(of_set, alike, "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -1,5 +1,6 @@
 import os
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -40,3 +41,9 @@ def test_clashing_and_extra_columns(spark, model):
     table = spark.createDataFrame([("x", "own")], "text string, ids string")
     encoded = piece_lattice.encode_documents(table, model)
     assert encoded.columns == ["text", "ids"] and encoded.select(F.size("ids")).first()[0] == 1
+
+
+def test_lists_are_read_in_slices():
+    ids = [[1, 2], None, [], [3], [4, 5, 6]]
+    column = pa.array([[9], *ids, [7]], pa.list_(pa.int32())).slice(1, len(ids))
+    assert list(piece_lattice._lists(column, rows=2)) == ids

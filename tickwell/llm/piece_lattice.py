@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -159,7 +160,7 @@ def _functions(spark: SparkSession, model: str):
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         lattice = _lattice(name)
-        return pa.array((None if i is None else lattice.decode(i) for i in _values(ids)), pa.string())
+        return pa.array((None if i is None else lattice.decode(i) for i in _lists(ids)), pa.string())
 
     return encode, decode
 
@@ -170,6 +171,16 @@ def _values(column: pa.Array, rows: int = 256):
         yield from column.slice(low, rows).to_pylist()
 
 
+def _lists(column: pa.ListArray, rows: int = 256) -> Iterator[list[int] | None]:
+    """The same for lists of numbers, whose values are converted all at once."""
+    for low in range(0, len(column), rows):
+        some = column.slice(low, rows)
+        values, end = some.flatten().to_numpy(zero_copy_only=False).tolist(), 0
+        for size in some.value_lengths().to_pylist():
+            yield None if size is None else values[end : end + size]
+            end += size or 0
+
+
 def encode_documents(documents: DataFrame, model: str) -> DataFrame:
     """Every row with ``ids`` (piece ids) in place of any such column.  Null stays null, an empty text has no ids."""
     return documents.withColumn("ids", _functions(documents.sparkSession, model)[0]("text"))

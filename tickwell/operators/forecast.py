@@ -18,6 +18,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tickwell.operators.indicators import MODEL_FEATURES
 
@@ -102,6 +103,15 @@ def sliding_windows(scaled: DataFrame, lookback: int = LOOKBACK, extra: list[str
     )
 
 
+def near_test(lookback: int = LOOKBACK) -> Column:
+    """Whether a row of :func:`split_labels` is a 'test' sample or in the look-back window of one.
+
+    Test samples end a symbol's series, so the row ``lookback`` later tells; the last rows all count.
+    """
+    in_order = Window.partitionBy("symbol").orderBy(*_order())
+    return F.lead(F.col("split").eqNullSafe("test"), lookback, True).over(in_order)
+
+
 def block_windows(windows: DataFrame, blocks: int = BLOCKS, steps: int = BLOCK_STEPS) -> DataFrame:
     """The same windows as ``blocks`` consecutive blocks of ``steps`` steps."""
     cut = F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), lambda i: F.slice("window", i * steps + 1, steps))
@@ -120,13 +130,16 @@ def last_close_predictions(labelled: DataFrame) -> DataFrame:
 
 
 def _sums_of_products(train: DataFrame) -> np.ndarray:
-    """Sums over all rows of the products of any two of 1, the values of ``x`` and the label."""
+    """Sums over all rows of the products of any two of 1, the values of ``x`` and the label.
+
+    ``x`` is a vector or an array, whose missing values count as 0.
+    """
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
             if batch.num_rows:
-                x = batch.column("x").flatten().to_numpy().reshape(batch.num_rows, -1)
+                x = batch.column("x").flatten().fill_null(0.0).to_numpy().reshape(batch.num_rows, -1)
                 rows = np.column_stack([np.ones(len(x)), x, batch.column("label").to_numpy()])
                 total = rows.T @ rows + (0 if total is None else total)
         if total is not None:
@@ -138,7 +151,8 @@ def _sums_of_products(train: DataFrame) -> np.ndarray:
         parts = parts.sort_values("part")
         return pd.DataFrame({"row": parts.row[:1].to_numpy(), "products": [np.sum(list(parts.products), axis=0)]})
 
-    arrays = train.select(vector_to_array("x").alias("x"), "label")
+    given = isinstance(train.schema["x"].dataType, ArrayType)
+    arrays = train.select("x" if given else vector_to_array("x").alias("x"), "label")
     by_task = arrays.mapInArrow(multiply, "row long, part long, products array<double>")
     sums = by_task.groupBy("row").applyInPandas(add, "row long, products array<double>").collect()
     if not sums:
@@ -168,9 +182,14 @@ def fit_pooled_regression(train: DataFrame, reg_param: float = 1e-3):
 
 
 def as_vectors(windows: DataFrame) -> DataFrame:
-    """Flattened windows as feature vectors (a missing feature value reads as 0)."""
+    """Flattened windows as feature vectors (a missing feature value reads as 0).
+
+    Spark may compute the vector of a window that is too short before it leaves the row out, so
+    these give zeros of the full length.
+    """
     flat = F.transform(F.flatten("window"), lambda v: F.coalesce(v, F.lit(0.0)))
-    return windows.withColumn("x", array_to_vector(flat))
+    zeros = F.array_repeat(F.lit(0.0), LOOKBACK * len(MODEL_FEATURES))
+    return windows.withColumn("x", array_to_vector(F.when(F.size("window") == LOOKBACK, flat).otherwise(zeros)))
 
 
 def error_metrics(predictions: DataFrame) -> DataFrame:
@@ -197,12 +216,9 @@ def error_metrics(predictions: DataFrame) -> DataFrame:
 def last_days_comparison(predictions: DataFrame, days: int = 10) -> DataFrame:
     """Actual beside each model's prediction on each symbol's ``days`` latest test dates,
     with the mean absolute error over those dates."""
-    latest = predictions.select("symbol", "date").distinct().withColumn(
-        "_r", F.row_number().over(Window.partitionBy("symbol").orderBy(F.col("date").desc()))
-    ).where(F.col("_r") <= days).drop("_r")
-    rows = predictions.join(latest, ["symbol", "date"], "left_semi").withColumn(
-        "abs_error", F.abs(F.col("predicted_close") - F.col("actual_close"))
-    )
+    latest = Window.partitionBy("symbol").orderBy(F.col("date").desc())
+    ranked = predictions.dropna(subset=["symbol", "date"]).withColumn("_r", F.dense_rank().over(latest))
+    rows = ranked.where(F.col("_r") <= days).withColumn("abs_error", F.abs(F.col("predicted_close") - F.col("actual_close")))
     return rows.select(
         "symbol", "model", "date", "actual_close", "predicted_close", "abs_error",
         F.avg("abs_error").over(Window.partitionBy("symbol", "model")).alias("mae_last_10"),

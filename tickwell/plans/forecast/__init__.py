@@ -37,17 +37,20 @@ def next_close_forecast(spark: SparkSession, tables_dir: str, model_dir: str | N
     scratch_root(spark)
     labelled = fc.split_labels(features(spark, tables_dir), every_row=True)
     # Only the narrow scaled rows are stored.  A window is fifty times as wide, so the fit and
-    # the prediction each build theirs while they read.
-    scaled = fc.minmax_scale(labelled, "train", extra=["split", "close_price"]).checkpoint(eager=True)
-    samples = fc.as_vectors(fc.sliding_windows(scaled, extra=["split", "close_lo", "close_hi", "close_price"])).drop("window")
-    train = samples.where(F.col("split").isin("train", "validation") & F.col("label").isNotNull())
-    model = fc.fit_pooled_regression(train.select("x", "label"))
+    # the prediction each build theirs while they read, from the rows that their windows need.
+    scaled = fc.minmax_scale(labelled, "train", extra=["split", "close_price"])
+    scaled = scaled.withColumn("near_test", fc.near_test()).checkpoint(eager=True)
+    train = fc.sliding_windows(scaled.where("split is null or split <> 'test'"), extra=["split"])
+    train = train.where(F.col("split").isin("train", "validation") & F.col("label").isNotNull())
+    model = fc.fit_pooled_regression(train.select(F.flatten("window").alias("x"), "label"))
     model.write().save(f"{model_dir or fresh_path(scratch_root(spark), 'models')}/pooled_ridge")
+    recent = scaled.where("near_test")
+    samples = fc.as_vectors(fc.sliding_windows(recent, extra=["split", "close_lo", "close_hi", "close_price"])).drop("window")
     fitted = model.transform(samples.where(F.col("split") == "test")).select(
         "stock_price_id", "symbol", "date", F.lit("pooled_ridge").alias("model"), F.col("close_price").alias("actual_close"),
         (F.col("close_lo") + F.col("prediction") * (F.col("close_hi") - F.col("close_lo"))).alias("predicted_close"),
     )
-    baseline = fc.last_close_predictions(scaled)
+    baseline = fc.last_close_predictions(recent)
     return baseline.unionByName(fitted)
 
 

@@ -194,16 +194,18 @@ def as_vectors(windows: DataFrame) -> DataFrame:
 
 def error_metrics(predictions: DataFrame) -> DataFrame:
     """Per (symbol, model): n, MSE, RMSE, MAE, R squared, MAPE % and a grade by R squared."""
-    p = predictions.where(F.col("actual_close").isNotNull() & F.col("predicted_close").isNotNull())
+    # Aggregates skip rows without an error; a filter on the prediction would compute it twice.
     err = F.col("predicted_close") - F.col("actual_close")
+    p = predictions.select("symbol", "model", err.alias("err"), "actual_close")
+    err, actual = F.col("err"), F.when(F.col("err").isNotNull(), F.col("actual_close"))
     agg = p.groupBy("symbol", "model").agg(
-        F.count("*").alias("n"),
+        F.count(err).alias("n"),
         F.avg(err * err).alias("mse"),
         F.avg(F.abs(err)).alias("mae"),
         F.sum(err * err).alias("_sse"),
-        (F.var_pop("actual_close") * F.count("*")).alias("_sst"),
-        F.avg(F.when(F.col("actual_close") != 0, F.abs(err / F.col("actual_close")))).alias("_ape"),
-    )
+        (F.var_pop(actual) * F.count(err)).alias("_sst"),
+        F.avg(F.when(actual != 0, F.abs(err / actual))).alias("_ape"),
+    ).where("n > 0")
     r2 = F.when(F.col("_sst") > 0, 1 - F.col("_sse") / F.col("_sst"))
     return agg.select(
         "symbol", "model", "n", "mse", F.sqrt("mse").alias("rmse"), "mae", r2.alias("r2"),

@@ -8,6 +8,21 @@ from pyspark.sql import functions as F
 from tickwell.operators import forecast as fc
 from tickwell.plans.research import features
 from tickwell.session import fresh_path, scratch_root
+from tickwell.sources.tables import read_table
+
+# Price bars to a partition where windows are the result.
+WINDOW_ROWS = 8192
+
+
+def _windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The look-back windows of every symbol, in partitions of about ``WINDOW_ROWS`` rows.
+
+    A window is fifty times as wide as its row, so partitions that suit the rows are too large for
+    windows.  Each value also stands in fifty windows: a file of few enough rows keeps its different
+    values in one dictionary, while a larger one writes most of them out every time.
+    """
+    partitions = -(-read_table(spark, tables_dir, "price_bars").count() // WINDOW_ROWS)
+    return fc.sliding_windows(fc.minmax_scale(features(spark, tables_dir, partitions=max(partitions, spark.sparkContext.defaultParallelism))))
 
 
 def minmax_scale_job(spark: SparkSession, tables_dir: str, fit_on: str = "all") -> DataFrame:
@@ -17,12 +32,12 @@ def minmax_scale_job(spark: SparkSession, tables_dir: str, fit_on: str = "all")
 
 def sliding_sequences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """50-row look-back windows of scaled features, labelled with the scaled close."""
-    return fc.sliding_windows(fc.minmax_scale(features(spark, tables_dir)))
+    return _windows(spark, tables_dir)
 
 
 def block_sequences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The look-back windows as five blocks of ten steps."""
-    return fc.block_windows(fc.sliding_windows(fc.minmax_scale(features(spark, tables_dir))))
+    return fc.block_windows(_windows(spark, tables_dir))
 
 
 def chronological_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:

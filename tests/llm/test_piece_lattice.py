@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -47,3 +48,26 @@ def test_lists_are_read_in_slices():
     ids = [[1, 2], None, [], [3], [4, 5, 6]]
     column = pa.array([[9], *ids, [7]], pa.list_(pa.int32())).slice(1, len(ids))
     assert list(piece_lattice._lists(column, rows=2)) == ids
+
+
+def test_remembered_words_and_batches_take_little_memory(model, monkeypatch):
+    with open(model, "rb") as file:
+        lattice = piece_lattice.PieceLattice(file.read())
+    # Made-up words, each different.
+    words = [f"{a}{b}{c}{d}" for a in ("thon", "ersh", "inwh", "blea") for b in ("ti", "or", "es", "an", "ou") for c in ("ndat", "he", "ly", "st", "ing") for d in ("re", "ha", "ed", "wh", "nt", "as")]
+    words = [x + y for x in words for y in words[:30]]
+    tracemalloc.start()
+    try:
+        for word in words:
+            lattice.encode(word)
+        assert tracemalloc.get_traced_memory()[0] < 420 * len(words)
+        text, held = " ".join(words[:500]), tracemalloc.get_traced_memory()[0]
+        tracemalloc.reset_peak()
+        ids = piece_lattice._array((lattice.encode(text) for _ in range(2000)), pa.list_(pa.int32()))
+        assert ids[1999].as_py() == lattice.encode(text)
+        assert tracemalloc.get_traced_memory()[1] - held < 8 * len(ids.flatten()) / 2
+        monkeypatch.setattr(piece_lattice, "REMEMBERED", 1000)
+        lattice.forget()
+        assert tracemalloc.get_traced_memory()[0] < held / 3 and lattice.encode(text) == ids[0].as_py()
+    finally:
+        tracemalloc.stop()

@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark import SparkFiles
@@ -39,12 +39,14 @@ class PieceLattice:
         if normaliser.remove_extra_whitespaces or not normaliser.escape_whitespaces:
             raise ValueError("the normaliser must keep white space and escape it")
         kinds = spec.SentencePiece
-        self.prefix = SPACE if normaliser.add_dummy_prefix else ""
-        self.ids = {p.piece: i for i, p in enumerate(spec.pieces) if p.type == kinds.NORMAL}
-        self.scores = {p.piece: p.score for p in spec.pieces if p.type == kinds.NORMAL}
+        # The lattice writes the mark as a plain space, which keeps most of what it remembers at a byte a letter.
+        self.prefix = " " if normaliser.add_dummy_prefix else ""
+        self.pieces = [p.piece.replace(SPACE, " ") if p.type == kinds.NORMAL else "" for p in spec.pieces]
+        self.ids = {piece: i for i, piece in enumerate(self.pieces) if piece}
+        self.scores = {self.pieces[i]: spec.pieces[i].score for i in self.ids.values()}
         of_byte = {int(p.piece[1:-1], 16): i for i, p in enumerate(spec.pieces) if p.type == kinds.BYTE}
         self.byte_ids = [of_byte[b] for b in range(256)]
-        self.output = [p.piece.replace(SPACE, " ").encode() if p.type == kinds.NORMAL else b"" for p in spec.pieces]
+        self.output = [piece.encode() for piece in self.pieces]
         for value, i in of_byte.items():
             self.output[i] = bytes([value])
         self.longest = max(map(len, self.ids))
@@ -53,12 +55,11 @@ class PieceLattice:
         # No piece reaches over a character that stands in no longer piece, nor, in most
         # models, from a letter over the next space: texts fall apart there, and each part
         # is solved once.
-        joined = "".join(sorted(set(chain.from_iterable(p for p in self.ids if len(p) > 1)) - {SPACE}))
-        within = any(SPACE in p.lstrip(SPACE) for p in self.ids)
+        joined = "".join(sorted(set(chain.from_iterable(p for p in self.ids if len(p) > 1)) - {" "}))
+        within = any(" " in p.lstrip(" ") for p in self.ids)
         letters = re.escape(joined)
-        self.parts = re.compile(f"[{SPACE}{letters}]+|[^{letters}]" if within else f"{SPACE}*[{letters}]+|{SPACE}+|[^{letters}]")
+        self.parts = re.compile(f"[ {letters}]+|[^{letters}]" if within else f" *[{letters}]+| +|[^{letters}]")
         self.known: dict[str, tuple[int, ...]] = {}
-        self.begun: dict[str, tuple[tuple[int, ...], str]] = {}
         self.beside: dict[tuple[str, str], bool] = {}
 
     def _merged(self, text: str) -> list[str]:
@@ -98,23 +99,29 @@ class PieceLattice:
         while end:
             path.append(last[end])
             end -= len(last[end])
-        ids = ((self.ids[arc],) if arc in self.ids else tuple(self.byte_ids[b] for b in arc.encode()) for arc in reversed(path))
-        return tuple(chain.from_iterable(ids))
+        return tuple(chain.from_iterable(map(self._arc_ids, reversed(path))))
 
-    def _entered(self, part: str) -> tuple[tuple[int, ...], str]:
-        """Piece ids of a short part and the last arc of its path; beginnings are shared between parts."""
-        found = self.begun.get(part)
+    def _arc_ids(self, arc: str) -> tuple[int, ...]:
+        """The piece, or the byte pieces of a single character that is none."""
+        if arc in self.ids:
+            return (self.ids[arc],)
+        return tuple(self.byte_ids[b] for b in arc.replace(" ", SPACE).encode())
+
+    def _entered(self, part: str) -> tuple[int, ...]:
+        """Piece ids of a short part; beginnings are shared between parts."""
+        found = self.known.get(part)
         if found is None:
+            found = ()
             for start in range(max(0, len(part) - self.longest), len(part)):
                 arc = part[start:]
                 if arc in self.ids or len(arc) == 1:
-                    ids, last = self._entered(part[:start]) if start else ((), "")
+                    before = self._entered(part[:start]) if start else ()
+                    # The last arc of a path is its last piece, or a single character that is none.
+                    last = (self.pieces[before[-1]] or part[start - 1]) if before else ""
                     if (last or not start) and self._finite(last, arc):
-                        found = (*ids, self.ids[arc]) if arc in self.ids else (*ids, *map(self.byte_ids.__getitem__, arc.encode())), arc
+                        found = before + self._arc_ids(arc)
                         break
-            else:
-                found = (), ""
-            self.begun[part] = found
+            self.known[part] = found
         return found
 
     def _solve(self, part: str) -> tuple[int, ...]:
@@ -124,17 +131,20 @@ class PieceLattice:
         if found is None:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
-            if len(self.begun) > REMEMBERED:
-                self.begun.clear()
             cut = next((i for i in range(len(part) - 1, 0, -1) if part[i - 1 : i + 1] not in self.adjoining), 0)
-            found = (self._solve(part[:cut]) if cut else ()) + self._entered(part[cut:])[0]
+            found = (self._solve(part[:cut]) if cut else ()) + self._entered(part[cut:])
             self.known[part] = found
         return found
 
     def encode(self, text: str) -> list[int]:
         if not text:
             return []
-        return list(chain.from_iterable(map(self._solve, self.parts.findall(self.prefix + text.replace(" ", SPACE)))))
+        return list(chain.from_iterable(map(self._solve, self.parts.findall(self.prefix + text.replace(SPACE, " ")))))
+
+    def forget(self) -> None:
+        """Give up what is remembered if it is much: the process may live on long after the last text."""
+        if len(self.known) > REMEMBERED // 10:
+            self.known, self.beside = {}, {}
 
     def decode(self, ids: list[int]) -> str:
         """The text again; the visible space mark itself comes back as a space."""
@@ -155,16 +165,26 @@ def _functions(spark: SparkSession, model: str):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         lattice = _lattice(name)
-        return pa.array((None if t is None else lattice.encode(t) for t in _values(texts)), pa.list_(pa.int32()))
+        ids = _array((None if t is None else lattice.encode(t) for t in _values(texts)), pa.list_(pa.int32()))
+        lattice.forget()
+        return ids
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         lattice = _lattice(name)
-        return pa.array((None if i is None else lattice.decode(i) for i in _lists(ids)), pa.string())
+        return _array((None if i is None else lattice.decode(i) for i in _lists(ids)), pa.string())
 
     return encode, decode
 
 
+def _array(values: Iterable, kind: pa.DataType, rows: int = 256) -> pa.Array:
+    """The values as an array, filled a few rows at a time: as Python lists, all would take several times the space."""
+    values, filled = iter(values), [pa.array([], kind)]
+    while some := list(islice(values, rows)):
+        filled.append(pa.array(some, kind))
+    return pa.concat_arrays(filled)
+
+
 def _values(column: pa.Array, rows: int = 256):
     """Python values, converted a few rows at a time."""
     for low in range(0, len(column), rows):
